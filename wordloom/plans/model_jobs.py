@@ -207,7 +207,7 @@ def lr_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _base_weights(spark, tables_dir, examples):
     base = examples.select("run_id", F.col("base_epoch").alias("epoch")).distinct()
     vr = _vectors(spark, tables_dir).join(base, ["run_id", "epoch"], "left_semi")
-    return vr.select("run_id", "epoch", "word_id", V.to_double("w_in").alias("w_in"), V.to_double("w_out").alias("w_out"))
+    return vr.select("run_id", "word_id", V.to_double("w_in").alias("w_in"), V.to_double("w_out").alias("w_out"))
 
 
 def _rate_scaled(grads: DataFrame, rates: DataFrame) -> DataFrame:
@@ -223,7 +223,7 @@ def train_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     rates = O.batch_rates(ex, _configs(spark, tables_dir)).where(F.col("batch_id") == 0)
     deltas = _rate_scaled(O.gradients(scored), rates)
     weights = _base_weights(spark, tables_dir, ex)
-    stepped = O.apply_deltas(weights, deltas, ["run_id", "epoch"])
+    stepped = O.apply_deltas(weights, deltas, ["run_id"])
     loss = O.batch_losses(scored).select("run_id", "loss")
     return stepped.join(loss, "run_id", "left").select("run_id", "word_id", "w_in", "w_out", "loss")
 
@@ -237,7 +237,7 @@ def apply_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     scaled = contrib.select("run_id", "side", "word_id", V.scale("grad", -F.col("rate")).alias("grad"))
     deltas = O.sum_vectors(scaled, ["run_id", "side", "word_id"])
     weights = _base_weights(spark, tables_dir, ex)
-    return O.apply_deltas(weights, deltas, ["run_id", "epoch"]).select("run_id", "word_id", "w_in", "w_out")
+    return O.apply_deltas(weights, deltas, ["run_id"]).select("run_id", "word_id", "w_in", "w_out")
 
 
 def epoch_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,7 +277,7 @@ def replay_batches(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
         scored = materialize(O.scored_targets(ex_s, state))
         losses.append(O.batch_losses(scored))
         deltas = _rate_scaled(O.gradients(scored), rates)
-        state = materialize(O.apply_deltas(state, deltas, ["run_id", "epoch"]))
+        state = materialize(O.apply_deltas(state, deltas, ["run_id"]))
     loss_df = losses[0] if losses else spark.createDataFrame([], "run_id bigint, batch_id int, examples bigint, loss double")
     for extra in losses[1:]:
         loss_df = loss_df.unionByName(extra)
