@@ -420,3 +420,23 @@ def doc_length_quantiles(
     return agg.select(F.explode(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), vals.alias("tokens"))).alias("r")).select(
         F.col("r.q").alias("q"), F.col("r.tokens").cast("long").alias("tokens")
     )
+
+
+MERGE_CUT = "2026-04-01 00:00:00"
+
+
+def merge_word_counts(
+    spark: SparkSession, tables_dir: str, cut: str = MERGE_CUT, out_dir: str | None = None
+) -> DataFrame:
+    """word, count, first_seen, last_seen after an upsert of newer lines into an older count table.
+
+    Lines ingested before ``cut`` (UTC) build the table, lines at or after it are merged
+    into it; the result equals a full recount whatever the cut.
+    """
+    from ..sources.count_table import merge_lines
+
+    out = out_dir or scratch_path(spark, "word-counts")
+    lines = read_table(spark, tables_dir, "text_lines")
+    cut_ts = F.to_timestamp(F.lit(cut + "Z"), "yyyy-MM-dd HH:mm:ssX")
+    merge_lines(spark, out, lines.where(F.col("ingested_at") < cut_ts))
+    return merge_lines(spark, out, lines.where(F.col("ingested_at") >= cut_ts))
