@@ -287,3 +287,100 @@ def replay_batches(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
 def train_steps_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """run_id, word_id, w_in, w_out after replaying all logged batches as sequential SGD steps."""
     return replay_batches(spark, tables_dir)[0]
+
+
+# Reference SQL (DuckDB dialect) for the jobs above whose results SQL can state exactly.
+# Each reads the tables as views named after them.
+
+_RUN_CONFIG_SQL = """
+SELECT run_id,
+  CASE WHEN json_valid(config_json) AND json_type(config_json) = 'OBJECT'
+       THEN coalesce(TRY_CAST(json_extract_string(config_json, '$.{key}') AS DOUBLE), {default})
+       ELSE {default} END AS {key}
+FROM train_runs
+"""
+
+MODEL_SUMMARY_SQL = """
+SELECT run_id, epoch, count(*) AS words, max(len(w_in)) AS dim,
+       epoch = max(epoch) OVER (PARTITION BY run_id) AS is_final
+FROM vector_rows GROUP BY run_id, epoch
+"""
+
+CHECKPOINT_HEALTH_SQL = """
+WITH v AS (
+  SELECT run_id, epoch, w_in, w_out,
+         list_bool_or(list_transform(w_in, lambda x: isnan(x)))
+           OR coalesce(list_bool_or(list_transform(w_out, lambda x: isnan(x))), false) AS has_nan,
+         list_bool_and(list_transform(w_in, lambda x: x = 0)) AS is_zero,
+         sqrt(list_dot_product(w_in::DOUBLE[], w_in::DOUBLE[])) AS norm
+  FROM vector_rows)
+SELECT run_id, epoch, count(*) AS words,
+       count(*) FILTER (WHERE has_nan) AS nan_rows,
+       count(*) FILTER (WHERE is_zero) AS zero_rows,
+       count(*) FILTER (WHERE w_out IS NULL) AS null_out,
+       count(DISTINCT len(w_in)) AS dims,
+       avg(norm) FILTER (WHERE NOT has_nan) AS mean_norm,
+       max(norm) FILTER (WHERE NOT has_nan) AS max_norm
+FROM v GROUP BY run_id, epoch
+"""
+
+SNAPSHOT_DRIFT_SQL = """
+WITH eps AS (""" + _RUN_CONFIG_SQL.format(key="cosine_eps", default="1e-12") + """)
+SELECT cur.run_id, cur.epoch, cur.word_id, cur.word,
+       list_dot_product(prev.w_in::DOUBLE[], cur.w_in::DOUBLE[])
+         / greatest(sqrt(list_dot_product(prev.w_in::DOUBLE[], prev.w_in::DOUBLE[]))
+                    * sqrt(list_dot_product(cur.w_in::DOUBLE[], cur.w_in::DOUBLE[])),
+                    coalesce(eps.cosine_eps, 1e-12)) AS cosine,
+       sqrt(list_sum(list_transform(list_zip(cur.w_in::DOUBLE[], prev.w_in::DOUBLE[]), lambda p: (p[1] - p[2]) ^ 2))) AS shift
+FROM vector_rows cur
+JOIN vector_rows prev ON prev.run_id = cur.run_id AND prev.epoch = cur.epoch - 1 AND prev.word_id = cur.word_id
+LEFT JOIN eps ON eps.run_id = cur.run_id
+"""
+
+LR_SCHEDULE_SQL = """
+WITH lr AS (""" + _RUN_CONFIG_SQL.format(key="lr", default="0.025") + """),
+sizes AS (SELECT run_id, batch_id, count(*) AS examples FROM sgns_examples GROUP BY run_id, batch_id),
+done AS (
+  SELECT run_id, batch_id, examples,
+         coalesce(sum(examples) OVER (PARTITION BY run_id ORDER BY batch_id
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS done,
+         sum(examples) OVER (PARTITION BY run_id) AS total
+  FROM sizes)
+SELECT d.run_id, d.batch_id, d.examples, d.done,
+       CASE WHEN coalesce(lr.lr, 0.025) <= 0 THEN 0.0
+            ELSE greatest(coalesce(lr.lr, 0.025) * (1 - d.done / (d.total + 1.0)), coalesce(lr.lr, 0.025) * 1e-4)
+       END AS rate
+FROM done d LEFT JOIN lr ON lr.run_id = d.run_id
+"""
+
+_SCORED_SQL = """
+WITH targets AS (
+  -- one row per target: slot 0 is the context, slots 1..K the negatives
+  SELECT example_id, run_id, base_epoch, batch_id, center_id, slot,
+         CASE WHEN slot = 0 THEN context_id ELSE negative_ids[slot] END AS target_id
+  FROM (SELECT *, unnest(range(0, len(negative_ids) + 1)) AS slot FROM sgns_examples)),
+scored AS (
+  SELECT t.*, list_dot_product(c.w_in::DOUBLE[], o.w_out::DOUBLE[]) AS score
+  FROM targets t
+  LEFT JOIN vector_rows c ON c.run_id = t.run_id AND c.epoch = t.base_epoch AND c.word_id = t.center_id
+  LEFT JOIN vector_rows o ON o.run_id = t.run_id AND o.epoch = t.base_epoch AND o.word_id = t.target_id),
+losses AS (
+  SELECT run_id, batch_id, slot, score,
+         CASE WHEN slot = 0 THEN -(least(score, 0) - ln(1 + exp(-abs(score))))
+              ELSE -(least(-score, 0) - ln(1 + exp(-abs(score)))) END AS part
+  FROM scored),
+batches AS (
+  SELECT run_id, batch_id, count(*) FILTER (WHERE slot = 0) AS examples,
+         CASE WHEN count(*) FILTER (WHERE score IS NULL) > 0 THEN NULL
+              ELSE sum(part) / count(*) FILTER (WHERE slot = 0) END AS loss
+  FROM losses GROUP BY run_id, batch_id)
+"""
+
+SGNS_LOSS_SQL = _SCORED_SQL + "SELECT run_id, batch_id, examples, loss FROM batches"
+
+EPOCH_LOSS_REPORT_SQL = _SCORED_SQL + """,
+runs AS (SELECT run_id FROM vector_rows UNION SELECT run_id FROM sgns_examples)
+SELECT r.run_id, coalesce(count(b.batch_id), 0) AS batches, coalesce(sum(b.examples), 0) AS examples,
+       coalesce(avg(b.loss), 0.0) AS avg_loss
+FROM runs r LEFT JOIN batches b ON b.run_id = r.run_id GROUP BY r.run_id
+"""
