@@ -22,6 +22,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[4]")
         .appName("wordloom-tests")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")

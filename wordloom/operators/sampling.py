@@ -31,8 +31,11 @@ BROADCAST_MAX_BUCKET_ROWS = 4_000_000
 def keep_probabilities(vocab: DataFrame, t: float) -> DataFrame:
     """word_id, word, count, freq, keep_prob = min(1, (sqrt(f/t) + 1) * t / f); 1 when t <= 0."""
     total = vocab.agg(F.sum("count").alias("_total"))
-    freq = F.col("count") / F.col("_total")
-    keep = F.least(F.lit(1.0), (F.sqrt(freq / F.lit(t)) + 1.0) * F.lit(t) / freq) if t > 0 else F.lit(1.0)
+    # A word never seen (count 0, possible for a model's vocabulary) has no tokens to drop.
+    freq = F.when(F.col("_total") > 0, F.col("count") / F.col("_total")).otherwise(F.lit(0.0))
+    keep = F.when(freq > 0, F.least(F.lit(1.0), (F.sqrt(freq / F.lit(t)) + 1.0) * F.lit(t) / freq)).otherwise(
+        F.lit(1.0)
+    ) if t > 0 else F.lit(1.0)
     # The total is a single row, so broadcasting it is bounded.
     return vocab.crossJoin(F.broadcast(total)).select(
         "word_id", "word", "count", freq.alias("freq"), keep.cast("double").alias("keep_prob")

@@ -7,6 +7,8 @@ its highest saved epoch. Logged examples start from the snapshot named by their
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -257,36 +259,40 @@ def epoch_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def replay_batches(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def replay_batches(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sequential SGD over every run's logged batches in batch_id order.
 
     Step ``s`` applies each run's ``s``-th batch to the weights the previous step left,
-    for all runs at once; the weights are checkpointed after every step so the plan
-    never grows. Returns (final weights, per-batch loss before its update).
+    for all runs at once, so the number of Spark jobs is the largest batch count of a
+    run, not the sum. The weights are checkpointed after every step so the plan never
+    grows. Each batch's loss from before its update is appended to
+    ``<out_dir>/losses``. Returns the final weights.
     """
+    out = out_dir or scratch_path(spark, "replay")
     ex = _examples(spark, tables_dir)
     steps = ex.select("run_id", "batch_id").distinct()
     steps = steps.withColumn("step", F.dense_rank().over(Window.partitionBy("run_id").orderBy("batch_id")) - 1)
     ex = materialize(ex.join(steps, ["run_id", "batch_id"]))
-    rates = O.batch_rates(ex, _configs(spark, tables_dir))
+    rates = materialize(O.batch_rates(ex, _configs(spark, tables_dir)))
     n_steps = ex.agg(F.max("step")).first()[0]
     state = materialize(_base_weights(spark, tables_dir, ex))
-    losses = []
     for s in range(0 if n_steps is None else int(n_steps) + 1):
         ex_s = ex.where(F.col("step") == s).drop("step")
-        scored = materialize(O.scored_targets(ex_s, state))
-        losses.append(O.batch_losses(scored))
+        scored = O.scored_targets(ex_s, state).persist()
+        O.batch_losses(scored).write.mode("append").parquet(os.path.join(out, "losses"))
         deltas = _rate_scaled(O.gradients(scored), rates)
-        state = materialize(O.apply_deltas(state, deltas, ["run_id"]))
-    loss_df = losses[0] if losses else spark.createDataFrame([], "run_id bigint, batch_id int, examples bigint, loss double")
-    for extra in losses[1:]:
-        loss_df = loss_df.unionByName(extra)
-    return state.select("run_id", "word_id", "w_in", "w_out"), loss_df
+        new_state = materialize(O.apply_deltas(state, deltas, ["run_id"]))
+        scored.unpersist()
+        state = new_state
+    return state.select("run_id", "word_id", "w_in", "w_out")
 
 
-def train_steps_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """run_id, word_id, w_in, w_out after replaying all logged batches as sequential SGD steps."""
-    return replay_batches(spark, tables_dir)[0]
+def train_steps_exact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """run_id, word_id, w_in, w_out after replaying all logged batches as sequential SGD steps.
+
+    The loss of every batch before its update is written to ``<out_dir>/losses``.
+    """
+    return replay_batches(spark, tables_dir, out_dir)
 
 
 # Reference SQL (DuckDB dialect) for the jobs above whose results SQL can state exactly.

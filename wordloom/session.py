@@ -11,11 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 _LOCAL_FALLBACK: dict[str, str] = {}
 
 
-def build_session(master: str = "local[*]", app_name: str = "wordloom", shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE, Arrow and no web UI."""
+def build_session(
+    master: str = "local[*]", app_name: str = "wordloom", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE, Arrow and no web UI.
+
+    ``driver_memory`` only applies when this call starts the JVM; in local mode it is
+    also the executors' memory.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
