@@ -68,3 +68,26 @@ def test_new_words_per_day(spark, out_dir):
     _land(spark, landing, BATCHES)
     got = {str(r.day): r.new_words for r in ST.run_new_words_per_day(spark, landing, os.path.join(out_dir, "nw")).collect()}
     assert got == {"2026-03-01": 2, "2026-03-02": 3}
+
+
+def test_incremental_training_updates_vectors_per_batch(spark, out_dir):
+    from pyspark.sql import functions as F
+
+    from wordloom.streaming.training import run_incremental_training
+
+    words = ["a", "b", "c", "d", "e", "f"]
+    model = spark.createDataFrame(
+        [(i, w, [0.01 * (i + 1), -0.02], [0.03, 0.01 * i]) for i, w in enumerate(words)],
+        "word_id int, word string, w_in array<float>, w_out array<float>",
+    )
+    noise = model.select("word_id", F.lit(10).cast("long").alias("weight"))
+    cfg = {"window_size": 2, "lr": 0.1, "batch_size": 32, "num_negatives": 2, "seed": 5}
+    landing = os.path.join(out_dir, "landing")
+    _land(spark, landing, [[(1, "a b c d", 0, 0), (2, "e f a", 0, 0)], [(3, "b c d e f", 1, 1), (1, "a b c d", 0, 2)]])
+    out = os.path.join(out_dir, "train")
+    got = run_incremental_training(spark, landing, model, noise, cfg, out).orderBy("word_id").collect()
+    assert [r.word for r in got] == words
+    assert any(r.w_in != m.w_in for r, m in zip(got, model.orderBy("word_id").collect()))
+    hist = spark.read.parquet(os.path.join(out, "history")).orderBy("batch_id").collect()
+    # One document: batch 0 reads "a b c d e f a" (7 tokens), batch 1 "b c d e f".
+    assert [h.pairs for h in hist] == [22, 14]
