@@ -23,10 +23,20 @@ LINE_BLOCK = 1024
 BROADCAST_MAX_WORDS = 2_000_000
 
 
-def clean_lines(text_lines: DataFrame, corpus: str | None = None) -> DataFrame:
-    """One row per line_id (redelivered copies are identical rows), optionally one corpus."""
+# Columns the tokenizing jobs read from a line.
+TOKEN_LINE_COLUMNS = ("line_id", "doc_key", "line_no", "text")
+
+
+def clean_lines(text_lines: DataFrame, corpus: str | None = None,
+                columns: tuple[str, ...] = TOKEN_LINE_COLUMNS) -> DataFrame:
+    """One row per line_id with ``columns``, optionally of one corpus.
+
+    A redelivered line repeats its whole row, so distinct rows of the kept columns are
+    distinct lines. Only those columns are read, and the de-duplication is a hash
+    aggregate with map-side combining rather than a sort.
+    """
     df = text_lines if corpus is None else text_lines.where(F.col("corpus") == F.lit(corpus))
-    return df.dropDuplicates(["line_id"])
+    return df.select(*dict.fromkeys(["line_id", *columns])).distinct()
 
 
 def with_tokens(lines: DataFrame, lower: bool = True) -> DataFrame:

@@ -16,8 +16,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.random import uniform
 from .corpus import renumber
@@ -146,14 +149,80 @@ def draw_avoiding(
     return hit.select(*cols, F.col("noise_id").cast("int"))
 
 
-def sample_noise_words(vocab: DataFrame, k: int, seed: int, power: float = 0.75) -> DataFrame:
-    """word_id, slot 1..k, noise_id: k weighted draws per word, never the word itself."""
+# Vocabularies up to this size are looked up in-task from a broadcast array of interval
+# ends (8 bytes a word, 160 MB at the bound); larger ones use the bucket join.
+BROADCAST_MAX_NOISE_WORDS = 20_000_000
+
+
+def _interval_ends(intervals: DataFrame, n_words: int) -> np.ndarray:
+    """``hi`` of every word in id order; ids must be dense 0..V-1. At most V rows reach the driver."""
+    ends = intervals.select("word_id", "hi").toPandas().sort_values("word_id")
+    if len(ends) != n_words or int(ends["word_id"].iloc[-1]) != n_words - 1:
+        raise ValueError("noise sampling needs dense word ids 0..V-1")
+    return ends["hi"].to_numpy(dtype=np.int64)
+
+
+def _draw_mapper(ends_b, total: int, k: int, forbidden_col: str, out_col: str, keep: list[str]):
+    def run(batches):
+        hi = ends_b.value
+        lo = np.concatenate(([0], hi[:-1]))
+        own = hi - lo
+        for rb in batches:
+            forbid = rb.column(forbidden_col).to_numpy(zero_copy_only=False).astype(np.int64)
+            u = rb.column("_u").flatten().to_numpy(zero_copy_only=False).reshape(-1, k)
+            avail = (total - own[forbid]).astype(np.float64)
+            r = np.floor(u * avail[:, None]).astype(np.int64)
+            r = np.where(r >= lo[forbid][:, None], r + own[forbid][:, None], r)
+            ids = np.searchsorted(hi, r, side="right").astype(np.int32)
+            offsets = pa.array(np.arange(0, (len(forbid) + 1) * k, k, dtype=np.int32))
+            drawn = pa.ListArray.from_arrays(offsets, pa.array(ids.ravel()))
+            yield pa.RecordBatch.from_arrays([rb.column(c) for c in keep] + [drawn], names=[*keep, out_col])
+
+    return run
+
+
+def attach_draws(
+    df: DataFrame, vocab: DataFrame, k: int, forbidden_col: str, seed: int, tag: str,
+    key_cols: list, power: float = 0.75, out_col: str = "negative_ids",
+) -> DataFrame:
+    """Add ``out_col``: k noise ids per row drawn by weight, never the row's ``forbidden_col``.
+
+    Draws are keyed uniforms computed in the JVM; the owner of each draw is found with
+    a binary search over the broadcast interval ends inside ``mapInArrow``, so the rows
+    are never exploded, joined or regrouped. A vocabulary above
+    ``BROADCAST_MAX_NOISE_WORDS`` falls back to the bucket join.
+    """
     intervals, total, width = integer_noise(vocab, power)
+    n_words = intervals.count()
+    if n_words < 2:
+        raise ValueError("noise sampling needs at least two vocabulary words")
+    cols = df.columns
     if k < 1:
-        return vocab.select("word_id", F.lit(0).alias("slot"), F.lit(0).alias("noise_id")).where(F.lit(False))
-    req = vocab.select("word_id", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("slot"))
-    return draw_avoiding(req, intervals, total, width, "word_id", seed, "noise", ["word_id", "slot"]).select(
-        "word_id", F.col("slot").cast("int"), "noise_id"
+        return df.withColumn(out_col, F.array().cast("array<int>"))
+    if n_words > BROADCAST_MAX_NOISE_WORDS:
+        return _attach_by_join(df, intervals, total, width, k, forbidden_col, seed, tag, key_cols, out_col)
+    spark = df.sparkSession
+    ends_b = spark.sparkContext.broadcast(_interval_ends(intervals, n_words))
+    u = F.transform(F.sequence(F.lit(1), F.lit(k)), lambda slot: uniform(seed, tag, *key_cols, slot))
+    staged = df.withColumn("_u", u)
+    schema = T.StructType(list(df.schema.fields) + [T.StructField(out_col, T.ArrayType(T.IntegerType()))])
+    return staged.mapInArrow(_draw_mapper(ends_b, total, k, forbidden_col, out_col, cols), schema)
+
+
+def _attach_by_join(df, intervals, total, width, k, forbidden_col, seed, tag, key_cols, out_col):
+    cols = df.columns
+    req = df.select(*cols, F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_slot"))
+    drawn = draw_avoiding(req, intervals, total, width, forbidden_col, seed, tag, [*key_cols, "_slot"])
+    grouped = drawn.groupBy(*cols).agg(F.array_sort(F.collect_list(F.struct("_slot", "noise_id"))).alias("_d"))
+    return grouped.select(*cols, F.transform("_d", lambda x: x["noise_id"]).alias(out_col))
+
+
+def sample_noise_words(vocab: DataFrame, k: int, seed: int, power: float = 0.75) -> DataFrame:
+    """word_id, slot 1..k, noise_id: k weighted draws per word, never the word itself."""
+    words = vocab.select("word_id")
+    drawn = attach_draws(words, vocab, k, "word_id", seed, "noise", ["word_id"], power, "_n")
+    return drawn.select("word_id", F.posexplode("_n").alias("slot", "noise_id")).select(
+        "word_id", (F.col("slot") + 1).cast("int").alias("slot"), F.col("noise_id").cast("int")
     )
 
 
@@ -161,21 +230,8 @@ def sample_negatives(
     pairs: DataFrame, vocab: DataFrame, k: int, seed: int, power: float = 0.75, epoch: int = 1,
     key_cols: tuple[str, ...] = ("doc_key", "pos", "offset"),
 ) -> DataFrame:
-    """Attach ``negative_ids``: k draws per pair by noise weight, never the pair's context.
-
-    The k draws are exploded, looked up with the bucket join, and put back in slot
-    order. Partial aggregation assembles each pair's array before the shuffle.
-    """
-    intervals, total, width = integer_noise(vocab, power)
-    cols = pairs.columns
-    if k < 1:
-        return pairs.withColumn("negative_ids", F.array().cast("array<int>"))
-    req = pairs.select(*cols, F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_slot"))
-    drawn = draw_avoiding(
-        req, intervals, total, width, "context_id", seed, "negative", [F.lit(epoch), *key_cols, "_slot"]
-    )
-    grouped = drawn.groupBy(*cols).agg(F.array_sort(F.collect_list(F.struct("_slot", "noise_id"))).alias("_d"))
-    return grouped.select(*cols, F.transform("_d", lambda x: x["noise_id"]).alias("negative_ids"))
+    """Attach ``negative_ids``: k draws per pair by noise weight, never the pair's context."""
+    return attach_draws(pairs, vocab, k, "context_id", seed, "negative", [F.lit(epoch), *key_cols], power)
 
 
 def assign_batches(pairs: DataFrame, batch_size: int) -> DataFrame:

@@ -21,8 +21,9 @@ from ..sources.lines import LINE_COLUMNS, ingest
 from ..sources.tables import read_table
 
 
-def _lines(spark: SparkSession, tables_dir: str, corpus: str | None = None) -> DataFrame:
-    return C.clean_lines(read_table(spark, tables_dir, "text_lines"), corpus)
+def _lines(spark: SparkSession, tables_dir: str, corpus: str | None = None,
+           columns: tuple[str, ...] = C.TOKEN_LINE_COLUMNS) -> DataFrame:
+    return C.clean_lines(read_table(spark, tables_dir, "text_lines"), corpus, columns)
 
 
 def _vocab(spark, tables_dir, min_count=5, corpus=None, lower=True):
@@ -54,7 +55,7 @@ def read_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     Lines are first joined within blocks of consecutive line numbers, then blocks within
     the document, so no single sort covers a huge document's lines at once.
     """
-    lines = _lines(spark, tables_dir).where(F.col("text").isNotNull())
+    lines = _lines(spark, tables_dir, columns=(*C.TOKEN_LINE_COLUMNS, "corpus", "lang")).where(F.col("text").isNotNull())
     blocks = lines.groupBy("doc_key", C.line_block().alias("_blk")).agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line_id", "text"))).alias("_ls"),
         F.min("corpus").alias("corpus"),
@@ -337,7 +338,8 @@ def document_stats(
 
 def vocab_coverage_by_corpus(spark: SparkSession, tables_dir: str, min_count: int = 5) -> DataFrame:
     """Per corpus: tokens, in-vocabulary tokens, coverage, distinct words and distinct in-vocabulary words."""
-    lines, vocab = _vocab(spark, tables_dir, min_count)
+    _, vocab = _vocab(spark, tables_dir, min_count)
+    lines = _lines(spark, tables_dir, columns=("corpus", "text"))
     toks = C.with_tokens(lines).select("corpus", F.explode("tokens").alias("word"))
     per_word = toks.groupBy("corpus", "word").agg(F.count(F.lit(1)).alias("c"))
     j = per_word.join(vocab.select("word", F.lit(1).alias("_in")), "word", "left")
@@ -378,14 +380,14 @@ def expected_kept_tokens(
 
 def word_counts_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
     """lang, word, count of every token by its line's language (NULL is its own group)."""
-    lines = _lines(spark, tables_dir)
+    lines = _lines(spark, tables_dir, columns=("lang", "text"))
     toks = lines.select("lang", F.explode(token_array("text")).alias("word"))
     return toks.groupBy("lang", "word").agg(F.count(F.lit(1)).cast("long").alias("count"))
 
 
 def approx_vocab_size(spark: SparkSession, tables_dir: str, lg_config_k: int = 16) -> DataFrame:
     """corpus, distinct_words estimated with HLL sketches; the NULL row merges all corpora's sketches."""
-    lines = _lines(spark, tables_dir)
+    lines = _lines(spark, tables_dir, columns=("corpus", "text"))
     toks = lines.select("corpus", F.explode(token_array("text")).alias("word"))
     per = toks.groupBy("corpus").agg(F.hll_sketch_agg("word", lg_config_k).alias("_sk"))
     per = materialize(per)
@@ -400,7 +402,7 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str, top: int = 100)
     Counts come from one aggregation pass with map-side combining, so each task
     ships one row per distinct word it saw; the top list is taken without a global sort.
     """
-    lines = _lines(spark, tables_dir)
+    lines = _lines(spark, tables_dir, columns=("text",))
     toks = lines.select(F.explode(token_array("text")).alias("word"))
     counts = toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     best = counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(top)

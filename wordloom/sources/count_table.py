@@ -45,10 +45,11 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
 def merge_lines(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
     """Count the not-yet-counted distinct lines of ``lines`` into the table; returns the table."""
     ledger = os.path.join(path, "lines")
-    fresh = lines.dropDuplicates(["line_id"])
+    # Copies repeat the whole row: distinct rows are distinct lines.
+    fresh = lines.select("line_id", "text", "written_at").distinct()
     if fs_exists(spark, ledger):
         fresh = fresh.join(spark.read.parquet(ledger).select("line_id"), "line_id", "left_anti")
-    fresh = materialize(fresh.select("line_id", "text", "written_at"))
+    fresh = materialize(fresh)
     delta = line_word_counts(fresh).withColumn("bucket", _bucket(F.col("word")))
     touched = delta.select("bucket").distinct()
     old = read_counts(spark, path).withColumn("bucket", _bucket(F.col("word")))

@@ -1,7 +1,7 @@
 """Landing delivered corpus lines.
 
-A line may be delivered more than once; copies repeat the whole row, so one copy per
-``line_id`` is kept. Lines whose text is NULL or holds only whitespace are set aside
+A line may be delivered more than once; copies repeat the whole row, so distinct rows
+are distinct lines (a hash aggregate, no sort). Lines whose text is NULL or holds only whitespace are set aside
 in a quarantine with a reason instead of being silently dropped.
 """
 
@@ -17,7 +17,7 @@ LINE_COLUMNS = ["line_id", "corpus", "doc_key", "line_no", "text", "lang", "writ
 
 def ingest(text_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine): usable distinct lines, and (line_id, reason) for the rest."""
-    distinct = text_lines.select(*LINE_COLUMNS).dropDuplicates(["line_id"])
+    distinct = text_lines.select(*LINE_COLUMNS).distinct()
     reason = F.when(F.col("text").isNull(), F.lit("null_text")).when(is_blank("text"), F.lit("blank_text"))
     flagged = distinct.withColumn("reason", reason)
     clean = flagged.where(F.col("reason").isNull()).drop("reason")
@@ -27,7 +27,7 @@ def ingest(text_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def write_ingest(text_lines: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write both outputs; re-running on the same input replaces them with the same rows."""
-    distinct = text_lines.select(*LINE_COLUMNS).dropDuplicates(["line_id"])
+    distinct = text_lines.select(*LINE_COLUMNS).distinct()
     reason = F.when(F.col("text").isNull(), F.lit("null_text")).when(is_blank("text"), F.lit("blank_text"))
     flagged = distinct.withColumn("reason", reason)
     flagged.write.mode("overwrite").partitionBy("reason").parquet(clean_path + "_all")
