@@ -92,43 +92,63 @@ def lookup_side(vocab: DataFrame, size: int | None = None) -> DataFrame:
     return F.broadcast(side) if n <= BROADCAST_MAX_WORDS else side
 
 
-def encode(lines: DataFrame, vocab: DataFrame, lower: bool = True) -> DataFrame:
-    """Gap-free id sequences: doc_key, pos, src_pos, word_id, word, plus line keys.
+def encode(lines: DataFrame, vocab: DataFrame, lower: bool = True, with_words: bool = False) -> DataFrame:
+    """Gap-free id sequences: line_id, doc_key, line_no, i, pos, src_pos, word_id (and word).
 
     ``src_pos`` is the token's position among all tokens of the document, ``pos`` its
     position among the in-vocabulary ones. Out-of-vocabulary tokens leave no hole.
+
+    The vocabulary lookup is map-side (broadcast when small). All tokens of a line are
+    then still in one partition, so partial aggregation packs each line's kept
+    ``(i, word_id)`` into one array before the shuffle: only line-level rows move, and
+    positions come from per-line offsets plus the index in that array.
     """
     with_tok = with_tokens(lines, lower)
-    toks = with_tok.select("line_id", "doc_key", "line_no", F.posexplode("tokens").alias("i", "word"))
-    kept = toks.join(lookup_side(vocab), "word")
-    per_line = kept.groupBy("line_id").agg(F.count(F.lit(1)).alias("n_kept"))
+    toks = with_tok.select("line_id", F.posexplode("tokens").alias("i", "word"))
+    side = lookup_side(vocab)
+    kept = toks.join(side, "word").select("line_id", "i", F.col("word_id").cast("int").alias("word_id"))
+    per_line = kept.groupBy("line_id").agg(F.array_sort(F.collect_list(F.struct("i", "word_id"))).alias("_kept"))
+    empty = F.array().cast("array<struct<i:int,word_id:int>>")
     line_counts = with_tok.select("line_id", "doc_key", "line_no", "n_tokens").join(per_line, "line_id", "left")
-    line_counts = line_counts.withColumn("n_kept", F.coalesce("n_kept", F.lit(0)).cast("long"))
-    starts = line_starts(line_counts, ["n_tokens", "n_kept"]).select("line_id", "before_n_tokens", "before_n_kept")
-    rank = F.row_number().over(Window.partitionBy("line_id").orderBy("i")) - 1
-    return kept.join(starts, "line_id").select(
+    line_counts = line_counts.withColumn("_kept", F.coalesce("_kept", empty)).withColumn(
+        "n_kept", F.size("_kept").cast("long")
+    )
+    starts = line_starts(line_counts, ["n_tokens", "n_kept"])
+    out = starts.select(
+        "line_id", "doc_key", "line_no", "before_n_tokens", "before_n_kept", F.posexplode("_kept").alias("_r", "_t")
+    ).select(
         "line_id",
         "doc_key",
         "line_no",
-        "i",
-        (F.col("before_n_kept") + rank).alias("pos"),
-        (F.col("before_n_tokens") + F.col("i")).alias("src_pos"),
-        F.col("word_id").cast("int").alias("word_id"),
-        "word",
+        F.col("_t.i").alias("i"),
+        (F.col("before_n_kept") + F.col("_r")).alias("pos"),
+        (F.col("before_n_tokens") + F.col("_t.i")).alias("src_pos"),
+        F.col("_t.word_id").alias("word_id"),
     )
+    if with_words:
+        out = out.join(lookup_side(vocab).select("word_id", "word"), "word_id").select(*out.columns, "word")
+    return out
 
 
 def renumber(kept: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Re-number a filtered token table gap-free per document (and per ``extra_keys``).
 
     ``kept`` needs line_id, doc_key, line_no and i. Returns its columns with ``pos``
-    replaced by the new position.
+    replaced by the new position. Like ``encode``, each line's surviving tokens are
+    packed into one array by partial aggregation, so only line-level rows shuffle.
     """
-    cols = [c for c in kept.columns if c != "pos"]
-    per_line = kept.groupBy(*extra_keys, "line_id", "doc_key", "line_no").agg(F.count(F.lit(1)).alias("n"))
-    starts = line_starts(per_line, ["n"], extra_keys).select(*extra_keys, "line_id", "before_n")
-    rank = F.row_number().over(Window.partitionBy(*extra_keys, "line_id").orderBy("i")) - 1
-    return kept.join(starts, [*extra_keys, "line_id"]).select(*cols, (F.col("before_n") + rank).alias("pos"))
+    keys = [*extra_keys, "line_id", "doc_key", "line_no"]
+    carried = [c for c in kept.columns if c not in (*keys, "pos")]
+    if "i" not in carried:
+        raise ValueError("renumber needs the index i of each token in its line")
+    carried = ["i"] + [c for c in carried if c != "i"]
+    per_line = kept.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(*carried))).alias("_kept"))
+    per_line = per_line.withColumn("n", F.size("_kept").cast("long"))
+    starts = line_starts(per_line, ["n"], extra_keys)
+    out = starts.select(*keys, "before_n", F.posexplode("_kept").alias("_r", "_t"))
+    return out.select(
+        *keys, *[F.col("_t")[c].alias(c) for c in carried], (F.col("before_n") + F.col("_r")).alias("pos")
+    ).select(*[c for c in kept.columns if c != "pos"], "pos")
 
 
 def doc_sizes(seq: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:

@@ -31,9 +31,9 @@ def _vocab(spark, tables_dir, min_count=5, corpus=None, lower=True):
     return lines, C.vocabulary(C.token_rows(lines, lower), min_count)
 
 
-def _encoded(spark, tables_dir, min_count=5, corpus=None, lower=True):
+def _encoded(spark, tables_dir, min_count=5, corpus=None, lower=True, with_words=False):
     lines, vocab = _vocab(spark, tables_dir, min_count, corpus, lower)
-    return lines, vocab, C.encode(lines, vocab, lower)
+    return lines, vocab, C.encode(lines, vocab, lower, with_words)
 
 
 def ingest_text_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,7 +96,7 @@ def prepare_training_corpus(
 ) -> DataFrame:
     """Write the vocabulary (with the tokenizer settings) and the id sequences; return the sequences."""
     out = out_dir or scratch_path(spark, "prepared")
-    _, vocab, enc = _encoded(spark, tables_dir, min_count, corpus, lower)
+    _, vocab, enc = _encoded(spark, tables_dir, min_count, corpus, lower, with_words=True)
     vocab.withColumn("lower", F.lit(lower)).withColumn("tokenizer", F.lit("whitespace_split")).write.mode(
         "overwrite"
     ).parquet(out + "/vocab")
