@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
@@ -63,7 +64,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder.
 
     The checkpoint survives executor loss, freezes non-deterministic columns such as
-    partition-based ids, and keeps iterative plans from growing.
+    partition-based ids, and keeps iterative plans from growing. The rows are persisted
+    while the checkpoint is written; otherwise writing it would compute the plan a
+    second time.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
