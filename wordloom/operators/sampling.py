@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from ..functions.random import uniform
 from .corpus import renumber
 from .indexing import blocked_running_sum, global_index
+from ..session import ship_by_value
 
 CDF_BLOCK = 4096
 MAX_INT_WEIGHT_TOTAL = 2**52
@@ -263,3 +264,6 @@ def init_embeddings(vocab: DataFrame, dim: int, scale: float = 0.5, seed: int =
         raise ValueError("embed_dim must be positive")
     return vocab.select("word_id", "word", init_vectors(seed, "in", dim, scale).alias("w_in"),
                         init_vectors(seed, "out", dim, scale).alias("w_out"))
+
+
+ship_by_value(__name__)

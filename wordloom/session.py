@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
@@ -34,6 +35,15 @@ def build_session(
     )
 
 
+def ship_by_value(module_name: str) -> None:
+    """Send a module's task functions to Python workers by value.
+
+    Tasks then run even where ``wordloom`` is not installed on the workers; on a
+    cluster shipping the package with ``--py-files`` works as well.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
