@@ -242,11 +242,28 @@ def assign_batches(pairs: DataFrame, batch_size: int) -> DataFrame:
     return idx.withColumn("batch_id", F.floor(F.col("_rank") / batch_size).cast("long")).drop("_rank")
 
 
+# Blocks of a uniform shuffle key: the block totals (one row each) are prefix-summed in
+# one task; one block's pairs are sorted inside one task.
+SHUFFLE_BLOCKS = 1 << 18
+
+
 def shuffle_batches(pairs: DataFrame, batch_size: int, seed: int, epoch: int = 1) -> DataFrame:
-    """batch_id after a uniform, repeatable permutation of all pairs of the epoch."""
+    """batch_id after a uniform, repeatable permutation of all pairs of the epoch.
+
+    The permutation is the order of a keyed uniform draw. Because the key is uniform,
+    ``floor(key * blocks)`` cuts the order into blocks of about equal size: blocks are
+    counted, their starts prefix-summed over the few block totals, and each pair's rank
+    is its block's start plus its rank inside the block. One shuffle by block, no global
+    sort.
+    """
     key = uniform(seed, "shuffle", F.lit(epoch), "doc_key", "pos", "offset")
-    idx = global_index(pairs.withColumn("_key", key), ["_key", "doc_key", "pos", "offset"], "_rank")
-    return idx.withColumn("batch_id", F.floor(F.col("_rank") / batch_size).cast("long")).drop("_rank", "_key")
+    keyed = pairs.withColumn("_key", key).withColumn("_one", F.lit(1).cast("long"))
+    ranked = blocked_running_sum(
+        keyed, [], F.floor(F.col("_key") * SHUFFLE_BLOCKS), ["_key", "doc_key", "pos", "offset"], ["_one"], prefix="_rank"
+    )
+    return ranked.withColumn("batch_id", F.floor(F.col("_rank_one") / batch_size).cast("long")).drop(
+        "_rank_one", "_key", "_one"
+    )
 
 
 def init_vectors(seed: int, side: str, dim: int, scale: float) -> F.Column:
