@@ -49,10 +49,13 @@ def usable_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def default_run(spark: SparkSession, tables_dir: str) -> int:
-    """The lowest run_id with a usable final snapshot (a single scalar reaches the driver)."""
+    """The run a job uses when none is named: the lowest run_id with a usable final
+    snapshot, else the lowest run_id with any snapshot (a single scalar reaches the driver)."""
     row = usable_runs(spark, tables_dir).agg(F.min("run_id")).first()
     if row is None or row[0] is None:
-        raise ValueError("no run has a usable snapshot")
+        row = _vectors(spark, tables_dir).agg(F.min("run_id")).first()
+    if row is None or row[0] is None:
+        raise ValueError("no run has a saved snapshot")
     return int(row[0])
 
 
