@@ -31,12 +31,12 @@ def clean_lines(text_lines: DataFrame, corpus: str | None = None,
                 columns: tuple[str, ...] = TOKEN_LINE_COLUMNS) -> DataFrame:
     """One row per line_id with ``columns``, optionally of one corpus.
 
-    A redelivered line repeats its whole row, so distinct rows of the kept columns are
-    distinct lines. Only those columns are read, and the de-duplication is a hash
-    aggregate with map-side combining rather than a sort.
+    A redelivered line repeats its whole row, so any copy will do. Only the kept
+    columns are read. De-duplicating by line_id alone is measurably faster than a
+    distinct over all kept columns, which would hash and compare whole texts.
     """
     df = text_lines if corpus is None else text_lines.where(F.col("corpus") == F.lit(corpus))
-    return df.select(*dict.fromkeys(["line_id", *columns])).distinct()
+    return df.select(*dict.fromkeys(["line_id", *columns])).dropDuplicates(["line_id"])
 
 
 def with_tokens(lines: DataFrame, lower: bool = True) -> DataFrame:

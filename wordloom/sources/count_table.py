@@ -45,8 +45,8 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
 def merge_lines(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
     """Count the not-yet-counted distinct lines of ``lines`` into the table; returns the table."""
     ledger = os.path.join(path, "lines")
-    # Copies repeat the whole row: distinct rows are distinct lines.
-    fresh = lines.select("line_id", "text", "written_at").distinct()
+    # Copies repeat the whole row: any one of them will do.
+    fresh = lines.select("line_id", "text", "written_at").dropDuplicates(["line_id"])
     if fs_exists(spark, ledger):
         fresh = fresh.join(spark.read.parquet(ledger).select("line_id"), "line_id", "left_anti")
     fresh = materialize(fresh)
