@@ -1,4 +1,4 @@
-"""Jobs over snapshots and logged examples against their reference SQL, run in DuckDB."""
+"""Jobs over snapshots and logged examples against SQL run in DuckDB over the same tables."""
 
 from __future__ import annotations
 

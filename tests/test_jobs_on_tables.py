@@ -11,8 +11,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-import lookup_reference as LR
-import text_reference as TR
+import plain_lookups as LR
+import plain_text_jobs as TR
 from wordloom.plans import corpus_jobs as CJ
 from wordloom.plans import lookup_jobs as LJ
 from wordloom.plans import model_jobs as MJ

@@ -298,7 +298,7 @@ def train_steps_exact(spark: SparkSession, tables_dir: str, out_dir: str | None
     return replay_batches(spark, tables_dir, out_dir)
 
 
-# Reference SQL (DuckDB dialect) for the jobs above whose results SQL can state exactly.
+# SQL (DuckDB dialect) stating the results of the jobs above, used to test them.
 # Each reads the tables as views named after them.
 
 _RUN_CONFIG_SQL = """
