@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import decontamination, language_id, mixing, simhash_dedup, token_files
+from wordloom.llm import decontamination, language_id, line_dedup, mixing, simhash_dedup, suffix_tree_lm, token_counts, token_files
 from wordloom.session import scratch_path
 
 
@@ -64,3 +64,22 @@ def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     token_files.write_tokens(_table(spark, sf_dir, "documents"), path, tokenizer_file())
     return token_files.token_index(spark, path)
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the ids of all documents to flat files without an index; count each document's tokens in them."""
+    path = scratch_path(spark, "flat-tokens")
+    token_counts.write_flat(_table(spark, sf_dir, "documents"), path, tokenizer_file())
+    return token_counts.count_tokens(spark, path)
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents without the passages of three lines or more that an earlier document has."""
+    return line_dedup.remove_repeated_lines(_table(spark, sf_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of each document, by word counts and by a suffix tree of nine tenths of the documents."""
+    docs = _table(spark, sf_dir, "documents")
+    found = suffix_tree_lm.score(docs, docs.where(_fold(10) != 0))
+    return found.withColumn("held_out", _fold(10) == 0)
