@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import decontamination, language_id, line_dedup, mixing, simhash_dedup, suffix_tree_lm, token_counts, token_files
+from wordloom.llm import decontamination, embedding_dedup, language_id, line_dedup, mixing, simhash_dedup, suffix_tree_lm, token_counts, token_files
 from wordloom.session import scratch_path
 
 
@@ -83,3 +83,9 @@ def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents")
     found = suffix_tree_lm.score(docs, docs.where(_fold(10) != 0))
     return found.withColumn("held_out", _fold(10) == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and group of each embedding, by a cosine of 0.95 or more; the first of a group is kept."""
+    found = embedding_dedup.near_duplicates(_table(spark, sf_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
