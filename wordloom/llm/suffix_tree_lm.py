@@ -28,8 +28,8 @@ DEPTH = 6
 #: Bytes that UTF-8 never uses mark a text's end and what lies before its start.
 END, START = 255, 254
 #: Share of all bytes that a context must precede. At most 1 / LEAST_SHARE states a length.
-LEAST_SHARE = 5e-5
-LEAST_DIVERGENCE = 0.002
+LEAST_SHARE = 1e-5
+LEAST_DIVERGENCE = 0.01
 SMOOTHING = 8.0
 #: Share of all tokens above which a word's count is sent to every task; at most 250,000 words.
 FREQUENT_SHARE = 4e-6
