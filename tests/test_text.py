@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import lines_frame
+from line_rows import lines_frame
 from wordloom.functions.text import is_blank, tokens
 from wordloom.operators import corpus as C
 
