@@ -36,7 +36,6 @@ def _windows(docs: DataFrame, window_lines: int) -> DataFrame:
     return rows.select("id", "digest", F.explode(F.transform(starts, window)).alias("w")).select("id", "digest", "w.*")
 
 
-@F.pandas_udf("struct<text string, n_lines bigint, n_removed bigint>")
 def _without_lines(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
     out = []
     for text, first, last in zip(texts, firsts, lasts):
@@ -75,4 +74,5 @@ def remove_repeated_lines(
     spans = spans.agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     same = F.col("id").eqNullSafe(F.col("own_id")) & (F.col("digest") == F.col("own_digest"))
     joined = docs.join(spans, same, "left").select("id", "text", F.col("spans.first").alias("f"), F.col("spans.last").alias("l"))
-    return joined.select(F.col("id").alias(id_col), _without_lines("text", "f", "l").alias("kept")).select(id_col, "kept.*")
+    without_lines = F.pandas_udf(_without_lines, "struct<text string, n_lines bigint, n_removed bigint>")
+    return joined.select(F.col("id").alias(id_col), without_lines("text", "f", "l").alias("kept")).select(id_col, "kept.*")
