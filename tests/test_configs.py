@@ -24,3 +24,9 @@ def test_parse_configs(spark):
         assert got[rid].min_count == 5 and got[rid].embed_dim == 300 and got[rid].subsample_t == 1e-5
     assert got[6].parsed and got[6].min_count == 5 and got[6].cosine_eps == 1e-9
     assert got[4].data_path == "data/text8" and got[4].save_dir == "artifacts" and got[4].dynamic_window is True
+
+
+def test_large_numbers_are_exact_or_defaults(spark):
+    rows = [(1, '{"min_count": 3000000000, "seed": 9007199254740993}')]
+    got = parse_configs(spark.createDataFrame(rows, "run_id bigint, config_json string")).first()
+    assert (got.min_count, got.seed) == (5, 9007199254740993)

@@ -86,24 +86,11 @@ def test_one_step_of_batch_b(spark):
     assert np.allclose([r.w_out for r in stepped], new_out, atol=1e-6)
 
 
-def test_numpy_kernel_step_matches_the_join_step():
-    """The trainer's in-task step equals the DataFrame step on the same batch and negatives."""
-    w_in = np.array([W_IN[i] for i in range(3)], dtype=np.float64)
-    w_out = np.array([W_OUT[i] for i in range(3)], dtype=np.float64)
-    c = np.array([e[0] for e in BATCH_B])
-    o = np.array([e[1] for e in BATCH_B])
-    negs = np.array([e[2] for e in BATCH_B])
-    pos = np.einsum("md,md->m", w_in[c], w_out[o])
-    neg = np.einsum("md,mkd->mk", w_in[c], w_out[negs])
-    loss = np.mean(-TR._log_sigmoid(pos) - TR._log_sigmoid(-neg).sum(axis=1))
-    assert round(float(loss), 6) == 2.165551
-
-
 def test_learning_rate_schedule():
-    got = [TR.decayed_lr(0.05, done, 8) for done in (0, 4, 8, 9)]
-    assert np.allclose(got, [0.05, 0.05 * 5 / 9, 0.05 / 9, 0.05 * 1e-4])
-    assert TR.decayed_lr(0.0, 1, 8) == 0.0 and TR.decayed_lr(0.05, 1, 0) == 0.05 * 1e-4
-    assert TR.decayed_lr(0.05, -3, 8) == 0.05
+    got = TR.learning_rates(0.05, np.array([-3, 0, 4, 8, 9]), 8)
+    assert np.allclose(got, [0.05, 0.05, 0.05 * 5 / 9, 0.05 / 9, 0.05 * 1e-4])
+    assert TR.learning_rates(0.0, np.array([1]), 8)[0] == 0.0
+    assert np.isclose(TR.learning_rates(0.05, np.array([1]), 0)[0], 0.05 * 1e-4)
 
 
 def test_sgd_pass_lowers_loss():

@@ -39,7 +39,7 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
     counts = os.path.join(path, "counts")
     if not fs_exists(spark, counts):
         return spark.createDataFrame([], COUNT_SCHEMA)
-    return spark.read.parquet(counts).select("word", "count", "first_seen", "last_seen")
+    return spark.read.schema(COUNT_SCHEMA).parquet(counts).select("word", "count", "first_seen", "last_seen")
 
 
 def merge_lines(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def merge_lines(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
     # Copies repeat the whole row: any one of them will do.
     fresh = lines.select("line_id", "text", "written_at").dropDuplicates(["line_id"])
     if fs_exists(spark, ledger):
-        fresh = fresh.join(spark.read.parquet(ledger).select("line_id"), "line_id", "left_anti")
+        fresh = fresh.join(spark.read.schema("line_id bigint").parquet(ledger).select("line_id"), "line_id", "left_anti")
     fresh = materialize(fresh)
     delta = line_word_counts(fresh).withColumn("bucket", _bucket(F.col("word")))
     touched = delta.select("bucket").distinct()

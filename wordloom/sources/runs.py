@@ -58,7 +58,8 @@ def _field(json_col: Column, key: str, valid: Column) -> Column:
         value = raw.try_cast("double")
     else:
         d = raw.try_cast("double")
-        value = F.when((d == F.floor(d)) & (F.abs(d) < 9.0e18), d.cast(kind))
+        # Whole numbers are read as such first: a double would round large ones.
+        value = F.coalesce(raw.try_cast(kind), F.when(d == F.floor(d), d.try_cast(kind)))
     return F.when(valid & value.isNotNull(), value).otherwise(F.lit(default)).cast(kind).alias(key)
 
 
