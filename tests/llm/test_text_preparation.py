@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from wordloom.llm import decontamination, embedding_dedup, language_id, licenses, line_dedup, mixing, simhash_dedup
 from wordloom.llm import suffix_tree_lm, token_counts, token_files
@@ -92,6 +93,18 @@ def test_token_files_give_every_id_back(spark, out_dir):
     assert sorted(r.n_tokens for r in counted) == sorted(lengths)
 
 
+def test_words_encode_like_whole_texts():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    from tokenizers import Tokenizer
+
+    draw = random.Random(2)
+    parts = [" ", " ", "  ", "\n", "\t", "\v", "\xa0", "\u2003", "\x1c", "'s", "a", "B", "é", "1", ".", "!?", "<|endoftext|>", "漢"]
+    texts = [None, *("".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(5000))]
+    tokenizer = Tokenizer.from_file(file)
+    whole = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in token_files.Encoder(file)(pa.array(texts))] == whole
+
+
 def test_later_copies_of_passages_go(spark):
     texts = ["a\nb\nc\nd", "x\na\nb\n\nc\ny", "a\nb", None, "", "a\nb"]
     got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(frame(spark, texts)).collect()}

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordloom.llm.token_files import encoded
+from wordloom.llm.token_files import worker_encoder
 from wordloom.session import ship_by_value
 
 ship_by_value(__name__)
@@ -31,14 +31,11 @@ def write_flat(docs: DataFrame, path: str, tokenizer_file: str, id_bytes: int =
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        if tokenizer.get_vocab_size() >= 1 << 8 * id_bytes:
+        encode = worker_encoder(tokenizer_file)
+        if encode.tokenizer.get_vocab_size() >= 1 << 8 * id_bytes:
             raise ValueError(f"the vocabulary does not fit into {id_bytes} bytes an id")
         for batch in batches:
-            texts = [t or "" for t in batch.column(0).to_pylist()]
-            ids = [(x + 1).astype(f"<u{id_bytes}").tobytes() for x in encoded(texts, tokenizer)]
+            ids = [(x + 1).astype(f"<u{id_bytes}").tobytes() for x in encode(batch.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], names=["ids"])
 
     rows = docs.select(F.col(text_col).alias("text")).mapInArrow(packed, "ids binary")

@@ -12,11 +12,17 @@ Shards follow each other in the order of document ids, blocks of a shard by ``fi
 
 from __future__ import annotations
 
+import json
+import re
+import sys
 import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +35,12 @@ END_ID = 2
 RANK_BITS = 512
 #: A block is closed when it holds this many ids; a document is never split.
 BLOCK_TOKENS = 1 << 19
+#: Where a text may be cut without changing its ids.
+WORD_START = re.compile(r" (?=\S)")
+#: A space that does not start a word.
+UNEVEN_SPACE = r" (?:[\s\v\x1c-\x1f\x{85}\pZ]|$)"
+#: Characters of words whose ids an encoder holds before it starts afresh.
+HELD_CHARACTERS = 1 << 23
 
 
 def pack(ids: np.ndarray) -> tuple[list[bytes], list[bytes], list[bytes]]:
@@ -71,11 +83,60 @@ def unpack(levels: list[bytes], bitmaps: list[bytes]) -> np.ndarray:
     return out
 
 
-def encoded(texts: list[str], tokenizer) -> Iterator[np.ndarray]:
-    """Token ids of each text, a few texts at a time."""
-    for k in range(0, len(texts), 64):
-        for one in tokenizer.encode_batch_fast(texts[k : k + 64], add_special_tokens=False):
-            yield np.array(one.ids, np.uint32)
+class Encoder:
+    """Token ids of texts, with the ids of words met before kept at hand.
+
+    Byte-level tokenizers start a new word at every space before another character, so the
+    parts of a text between such places are encoded one by one, and most of them once only.
+    With any other tokenizer, texts are encoded whole.
+    """
+
+    def __init__(self, tokenizer_file: str) -> None:
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        plan = json.loads(self.tokenizer.to_str())
+        words = plan["pre_tokenizer"] or {}
+        self.by_word = (
+            (words.get("type"), words.get("use_regex"), words.get("add_prefix_space")) == ("ByteLevel", True, False)
+            and plan["normalizer"] is None
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in plan["added_tokens"])
+        )
+        self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, without any that mark its start or end; none for NULL."""
+        for k in range(0, len(texts), 64):
+            group = pc.fill_null(texts.slice(k, 64), "")
+            if not self.by_word:
+                for one in self.tokenizer.encode_batch_fast(group.to_pylist(), add_special_tokens=False):
+                    yield np.array(one.ids, np.uint32)
+                continue
+            uneven = pc.match_substring_regex(group, UNEVEN_SPACE).to_pylist()
+            words = [WORD_START.split(t) if u else t.split(" ") for t, u in zip(group.to_pylist(), uneven)]
+            # No space comes before a text's first word, so that one is not looked up.
+            firsts = self.tokenizer.encode_batch_fast([w.pop(0) for w in words], add_special_tokens=False)
+            self._learn(words)
+            for first, rest in zip(firsts, words):
+                yield np.frombuffer(array("I", first.ids).tobytes() + b"".join(map(self.known.__getitem__, rest)), np.uint32)
+
+    def _learn(self, words: list[list[str]]) -> None:
+        """Hold the ids of all ``words``, each with a space before it."""
+        if self.held > HELD_CHARACTERS:
+            self.known, self.held = {}, 0
+        new = list(set(filterfalse(self.known.__contains__, chain.from_iterable(words))))
+        for word, one in zip(new, self.tokenizer.encode_batch_fast([" " + x for x in new], add_special_tokens=False)):
+            self.known[word] = array("I", one.ids).tobytes()
+        self.held += sum(map(len, new))
+
+
+def worker_encoder(tokenizer_file: str) -> Encoder:
+    """This process's encoder for a vocabulary, so that the tasks of a Python worker share the words met."""
+    held = vars(sys).setdefault("_wordloom_encoders", {})
+    if tokenizer_file not in held:
+        held[tokenizer_file] = Encoder(tokenizer_file)
+    return held[tokenizer_file]
 
 
 def write_tokens(
@@ -88,9 +149,7 @@ def write_tokens(
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        encode = worker_encoder(tokenizer_file)
         shard, first, held, names = TaskContext.get().partitionId(), 0, [], []
 
         def block() -> pa.RecordBatch:
@@ -105,8 +164,7 @@ def write_tokens(
         size, kind = 0, None
         for batch in batches:
             kind = batch.column(0).type
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for name, ids in zip(batch.column(0).to_pylist(), encoded(texts, tokenizer)):
+            for name, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
                 names.append(name)
                 held.append(np.append(ids, np.uint32(end_id)))
                 size += len(held[-1])
