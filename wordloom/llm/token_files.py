@@ -13,12 +13,13 @@ Shards follow each other in the order of document ids, blocks of a shard by ``fi
 from __future__ import annotations
 
 import json
+import os
 import re
 import sys
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import chain, filterfalse
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -117,15 +118,19 @@ class Encoder:
             words = [WORD_START.split(t) if u else t.split(" ") for t, u in zip(group.to_pylist(), uneven)]
             # No space comes before a text's first word, so that one is not looked up.
             firsts = self.tokenizer.encode_batch_fast([w.pop(0) for w in words], add_special_tokens=False)
-            self._learn(words)
             for first, rest in zip(firsts, words):
-                yield np.frombuffer(array("I", first.ids).tobytes() + b"".join(map(self.known.__getitem__, rest)), np.uint32)
-
-    def _learn(self, words: list[list[str]]) -> None:
+                try:
+                    ids = b"".join(map(self.known.__getitem__, rest))
+                except KeyError:
+                    self._learn(rest)
+                    ids = b"".join(map(self.known.__getitem__, rest))
+                yield np.frombuffer(array("I", first.ids).tobytes() + ids, np.uint32)
+
+    def _learn(self, words: list[str]) -> None:
         """Hold the ids of all ``words``, each with a space before it."""
         if self.held > HELD_CHARACTERS:
             self.known, self.held = {}, 0
-        new = list(set(filterfalse(self.known.__contains__, chain.from_iterable(words))))
+        new = list(set(filterfalse(self.known.__contains__, words)))
         for word, one in zip(new, self.tokenizer.encode_batch_fast([" " + x for x in new], add_special_tokens=False)):
             self.known[word] = array("I", one.ids).tobytes()
         self.held += sum(map(len, new))
@@ -134,6 +139,7 @@ class Encoder:
 def worker_encoder(tokenizer_file: str) -> Encoder:
     """This process's encoder for a vocabulary, so that the tasks of a Python worker share the words met."""
     held = vars(sys).setdefault("_wordloom_encoders", {})
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     if tokenizer_file not in held:
         held[tokenizer_file] = Encoder(tokenizer_file)
     return held[tokenizer_file]
