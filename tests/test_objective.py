@@ -75,6 +75,14 @@ def test_gradients_match_central_differences(spark):
     assert ("in", 1) not in grads
 
 
+def test_gradients_without_output_weights_are_null_but_listed(spark):
+    partly = _weights(spark).withColumn("w_out", F.when(F.col("word_id") != 1, F.col("w_out")))
+    got = {(r.side, r.word_id): r.grad for r in O.gradients(O.scored_targets(_examples(spark, BATCH_A), partly)).collect()}
+    assert set(got) == {("in", 0), ("in", 2), ("out", 0), ("out", 1), ("out", 2)}
+    assert {k for k, grad in got.items() if grad is None} == {("in", 0), ("in", 2), ("out", 1)}
+    assert all(x is not None for grad in got.values() if grad for x in grad)
+
+
 def test_one_step_of_batch_b(spark):
     scored = O.scored_targets(_examples(spark, BATCH_B), _weights(spark))
     assert round(O.batch_losses(scored).first().loss, 6) == 2.165551
