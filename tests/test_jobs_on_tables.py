@@ -120,3 +120,10 @@ def test_model_summary_and_health(spark, tables):
     assert all(r.is_final == (finals[r.run_id] == r.epoch) for r in got.itertuples())
     health = MJ.checkpoint_health(spark, tables).toPandas()
     assert health.words.sum() == len(vr)
+
+
+def test_a_corpus_without_words_has_a_vocabulary_size(spark, out_dir):
+    rows = [(1, "full", "a b a"), (2, "blank", "  "), (3, "blank", None)]
+    spark.createDataFrame(rows, "line_id long, corpus string, text string").write.parquet(f"{out_dir}/text_lines.parquet")
+    got = {r.corpus: r.distinct_words for r in CJ.approx_vocab_size(spark, out_dir).collect()}
+    assert got == {"full": 2, "blank": 0, None: 2}

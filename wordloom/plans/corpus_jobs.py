@@ -386,9 +386,12 @@ def word_counts_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_vocab_size(spark: SparkSession, tables_dir: str, lg_config_k: int = 16) -> DataFrame:
-    """corpus, distinct_words estimated with HLL sketches; the NULL row merges all corpora's sketches."""
+    """corpus, distinct_words estimated with HLL sketches; the NULL row merges all corpora's sketches.
+
+    A corpus without any word has 0.
+    """
     lines = _lines(spark, tables_dir, columns=("corpus", "text"))
-    toks = lines.select("corpus", F.explode(token_array("text")).alias("word"))
+    toks = lines.select("corpus", F.explode_outer(token_array("text")).alias("word"))
     per = toks.groupBy("corpus").agg(F.hll_sketch_agg("word", lg_config_k).alias("_sk"))
     per = materialize(per)
     overall = per.agg(F.hll_union_agg("_sk").alias("_sk")).select(F.lit(None).cast("string").alias("corpus"), "_sk")
