@@ -111,6 +111,15 @@ def test_later_copies_of_passages_go(spark):
     assert got == {0: "a\nb\nc\nd", 1: "x\ny", 2: "a\nb", 3: None, 4: "", 5: ""}
 
 
+def test_long_passages_of_one_or_two_lines_go(spark):
+    one, half, short = (" ".join(f"{x}{k}" for k in range(n)) for x, n in (("a", 51), ("b", 26), ("c", 50)))
+    unspaced = "漢" * 51
+    first = "\n".join(["p", one, "q", half, half.upper(), "r", short, "s", unspaced, "t"])
+    later = "\n".join(["1", one, "2", half, "", half.upper(), "3", short, "4", unspaced, "5", half, "6"])
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_repeated_lines(frame(spark, [first, later])).collect()}
+    assert got == {0: (first, 0), 1: ("\n".join(["1", "2", "3", short, "4", "5", half, "6"]), 5)}
+
+
 def test_mixing_meets_the_weights(spark):
     docs = spark.range(20_000).selectExpr("id doc_id", "'text' text", "if(id % 10 = 0, null, 'big') source", "1 copy")
     weights = spark.createDataFrame([(None, 1.0), ("big", 1.0), ("absent", 0.0)], "source string, weight double")

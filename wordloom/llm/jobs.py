@@ -74,7 +74,7 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents without the passages of three lines or more that an earlier document has."""
+    """Documents without the passages of three lines or more, or of over 50 words, that an earlier document has."""
     return line_dedup.remove_repeated_lines(_table(spark, sf_dir, "documents"))
 
 

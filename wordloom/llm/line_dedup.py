@@ -1,8 +1,9 @@
-"""Removal of passages that repeat across documents, by windows of three lines.
+"""Removal of passages that repeat across documents, by windows of up to three lines.
 
-Every three consecutive lines that are not blank form a window; windows overlap. Of a
-window that occurs several times, the first occurrence in the order of document ids
-stays. The lines covered by later occurrences are removed.
+Every three consecutive lines that are not blank form a window, and so do one or two lines
+that hold over 50 words; windows overlap. Of a window that occurs several times, the first
+occurrence in the order of document ids stays. The lines covered by later occurrences are
+removed.
 """
 
 from __future__ import annotations
@@ -17,23 +18,37 @@ from wordloom.session import ship_by_value
 ship_by_value(__name__)
 
 WINDOW_LINES = 3
+#: Fewer lines than a window are one too if they hold more words than this.
+SHORT_WORDS = 50
+#: Scripts written without spaces: each of their characters counts as a word.
+UNSPACED = "".join(rf"\p{{Is{x}}}" for x in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]+"
 
 
 def _windows(docs: DataFrame, window_lines: int) -> DataFrame:
     """(id, digest, window, first, last) with the places of each window's outer lines."""
     lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("at"), F.trim(x).alias("line")))
-    lines = F.transform(F.filter(lines, lambda x: x["line"] != ""), lambda x: F.struct(x["at"], F.xxhash64(x["line"]).alias("hash")))
-    rows = docs.select("id", "digest", lines.alias("lines")).where(F.size("lines") > 0)
-    rows = rows.withColumn("span", F.least(F.size("lines"), F.lit(window_lines)))
-    starts = F.sequence(F.lit(1), F.size("lines") - F.col("span") + 1)
+    hashed = F.transform(
+        F.filter(lines, lambda x: x["line"] != ""),
+        lambda x: F.struct(x["at"], F.xxhash64(x["line"]).alias("hash"), F.regexp_count(x["line"], F.lit(WORD)).alias("words")),
+    )
+    rows = docs.select("id", "digest", hashed.alias("lines")).where(F.size("lines") > 0)
+    whole = F.least(F.size("lines"), F.lit(window_lines))
 
-    def window(s):
-        part = F.slice("lines", s, F.col("span"))
-        return F.struct(
-            F.xxhash64(part["hash"]).alias("window"), part[0]["at"].alias("first"), F.element_at(part, -1)["at"].alias("last")
-        )
+    def windows(span: int):
+        def window(s):
+            part = F.slice("lines", s, span)
+            words = F.aggregate(part["words"], F.lit(0), lambda a, n: a + n)
+            return F.struct(
+                F.xxhash64(part["hash"]).alias("window"), part[0]["at"].alias("first"), part[span - 1]["at"].alias("last"), words.alias("words")
+            )
 
-    return rows.select("id", "digest", F.explode(F.transform(starts, window)).alias("w")).select("id", "digest", "w.*")
+        starts = F.when(F.size("lines") >= span, F.sequence(F.lit(1), F.size("lines") - span + 1))
+        found = F.coalesce(F.transform(starts, window), F.array())
+        return F.filter(found, lambda w: (whole == span) | (w["words"] > SHORT_WORDS))
+
+    found = F.concat(*[windows(k + 1) for k in range(window_lines)])
+    return rows.select("id", "digest", F.explode(found).alias("w")).select("id", "digest", "w.window", "w.first", "w.last")
 
 
 def _without_lines(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
@@ -60,6 +75,7 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """One row per row of ``docs``: (``id_col``, text, n_lines, n_removed).
 
+    Repeated passages of fewer than ``window_lines`` lines go if they have over 50 words.
     A text with fewer lines than a window is one window, so a later copy of it becomes
     empty. White space around lines does not count. NULL texts stay NULL, blank texts stay
     as they are. Rows alike in id and text are one document: they keep the same lines.
