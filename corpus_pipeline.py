@@ -32,15 +32,16 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated so that each source weighs as its size to the power 0.7, in random order."""
+    """Documents repeated so that each source weighs as its size to the power 0.7, in random order; ``copy`` numbers the copies."""
     sizes = mixing.source_sizes(docs)
-    return mixing.mix(docs, mixing.tempered_weights(sizes), sizes).select(*docs.columns)
+    return mixing.mix(docs, mixing.tempered_weights(sizes), sizes)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token files of all documents; returns each document's place, length and checksum in them."""
+    """Token files of all documents in random order, copies apart; returns each one's place, length and checksum in them."""
     path = scratch_path(spark, "token-files")
-    token_files.write_tokens(docs, path, jobs.tokenizer_file())
+    order = F.xxhash64(F.lit(mixing.SEED + 2), "doc_id", "text", "copy")
+    token_files.write_tokens(docs, path, jobs.tokenizer_file(), order=order)
     return token_files.token_index(spark, path)
 
 

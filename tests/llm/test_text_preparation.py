@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
+import corpus_pipeline
 from wordloom.llm import decontamination, embedding_dedup, language_id, licenses, line_dedup, mixing, simhash_dedup
 from wordloom.llm import suffix_tree_lm, token_counts, token_files
 
@@ -93,6 +94,13 @@ def test_token_files_give_every_id_back(spark, out_dir):
     assert sorted(r.n_tokens for r in counted) == sorted(lengths)
 
 
+def test_prepared_token_files_keep_copies_apart(spark, data_dir):
+    docs = spark.range(40).selectExpr("id doc_id", "concat('text ', id) text", "explode(sequence(1, 10)) copy")
+    got = [r.doc_id for r in corpus_pipeline.write_token_files(spark, docs, data_dir).orderBy("start").collect()]
+    assert sorted(got) == sorted([*range(40)] * 10)
+    assert sum(a == b for a, b in zip(got, got[1:])) < 40
+
+
 def test_words_encode_like_whole_texts():
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer

@@ -7,7 +7,7 @@ token is read without decoding those before it.
 
 Blocks are rows of a Parquet table written by Spark, whose commit keeps the files whole
 when a task is repeated: (shard, first, n_tokens, doc_ids, ends, levels, bitmaps, ranks).
-Shards follow each other in the order of document ids, blocks of a shard by ``first``.
+Shards follow each other in the order of the documents, blocks of a shard by ``first``.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.session import ship_by_value
@@ -146,12 +146,14 @@ def worker_encoder(tokenizer_file: str) -> Encoder:
 
 
 def write_tokens(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text",
+    order: Column | None = None,
 ) -> None:
-    """Encode every text, add ``end_id``, and write the blocks to ``path`` in ascending order of ids.
+    """Encode every text, add ``end_id``, and write the blocks to ``path`` in ascending order of ``order``.
 
-    NULL texts count as empty: they hold the end id alone. NULL ids come first; rows that
-    repeat an id follow each other in the order of their texts.
+    ``order`` is an expression over ``docs``, by default the id. NULLs come first; rows
+    alike in it follow each other in the order of their ids, then of their texts. NULL texts
+    count as empty: they hold the end id alone.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,9 +182,10 @@ def write_tokens(
         if held:
             yield block()
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *([] if order is None else [order.alias("order")]))
     kind = rows.schema["id"].dataType.simpleString()
-    rows = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
+    keys = ["id", "text"] if order is None else ["order", "id", "text"]
+    rows = rows.repartitionByRange(keys[0]).sortWithinPartitions(*keys).select("id", "text")
     parts = "levels array<binary>, bitmaps array<binary>, ranks array<binary>"
     out = rows.mapInArrow(blocks, f"shard int, first bigint, n_tokens bigint, doc_ids array<{kind}>, ends array<bigint>, {parts}")
     out.write.parquet(path)
