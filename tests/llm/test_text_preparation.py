@@ -149,3 +149,36 @@ def test_licenses_come_from_the_file_or_the_nearest_folder(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c.txt", "code"), ("d.txt", None), (None, ""), ("a/e.py", "x\nLicensed under CC BY-NC 4.0.")]
     got = {r.path: (r.license, r.from_folder) for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert got == {"a/LICENSE": ("MIT", None), "a/b/c.txt": ("MIT", "a"), "d.txt": (None, None), None: (None, None), "a/e.py": ("CC-BY-NC-4.0", None)}
+
+
+def test_notices_weigh_the_same_in_larger_tables(spark):
+    notice = "This work is licensed under the GNU General Public License, version 3."
+    draw = random.Random(4)
+    lines = [" ".join(f"{draw.choice('abcd')}{draw.choice('efgh')}" for _ in range(9)) for _ in range(190)]
+    lines += [notice] * 5 + ["this work of the day"] * 5
+    got = []
+    for times in (1, 200):
+        files = spark.createDataFrame([(str(k), x) for k, x in enumerate(lines)], "path string, text string")
+        files = files.crossJoin(spark.range(times)).drop("id")
+        row = licenses.scan_licenses(files).where("path = '190'").first()
+        got.append(row.cosine)
+        assert row.license == "GPL-3.0"
+    assert abs(got[0] - got[1]) < 0.01
+
+
+def test_closest_lines_match_plain_cosines(spark):
+    draw = random.Random(5)
+    pool = [w for _, notice in licenses.TEMPLATES for w in notice.split()] + [f"x{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(300)]
+    texts = ["\n".join(" ".join(draw.choices(pool, k=8)) for _ in range(6)) for _ in range(60)]
+    lines = [licenses.WORD.findall(x.lower()) for t in texts for x in t.splitlines()]
+    idf = lambda w: np.log((1 + len(lines)) / (1 + sum(w in x for x in lines))) + 1
+
+    def cosine(a, b):
+        square = lambda x: sum((x.count(w) * idf(w)) ** 2 for w in set(x))
+        return sum(a.count(w) * b.count(w) * idf(w) ** 2 for w in set(a) & set(b)) / np.sqrt(square(a) * square(b))
+
+    files = spark.createDataFrame([(str(k), t) for k, t in enumerate(texts)], "path string, text string")
+    notices = [licenses.WORD.findall(x.lower()) for _, x in licenses.TEMPLATES]
+    for row in licenses.scan_licenses(files).collect():
+        own = lines[6 * int(row.path) : 6 * int(row.path) + 6]
+        assert abs(row.cosine - max(cosine(a, b) for a in own for b in notices)) < 1e-9

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.llm.staging import stored
 from wordloom.session import ship_by_value
 
 ship_by_value(__name__)
@@ -39,53 +40,81 @@ LEAST_COSINE = 0.8
 WORD = re.compile(r"[a-z]+(?:-[a-z]+)*|\d+(?:\.\d+)*")
 
 
-def line_counts(files: DataFrame, text_col: str = "text") -> tuple[int, dict[str, int]]:
-    """Lines of all files, and in how many of them each word of the templates occurs."""
-    words = {w for _, notice in TEMPLATES for w in WORD.findall(notice.lower())}
+#: Share of all words above which a word's count is sent to every task; at most 250,000 words.
+FREQUENT_SHARE = 4e-6
+#: Distinct words held before partial counts are passed on.
+HELD_WORDS = 1 << 19
+FOUND = "array<struct<at int, license string, dot double, known double, rare array<struct<word string, times bigint>>>>"
+
+
+def count_lines(files: DataFrame, text_col: str = "text") -> DataFrame:
+    """(word, n): in how many lines each word occurs. The empty word stands for all lines."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
+
+        def partial() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["word", "n"])
+
         for batch in batches:
             for text in batch.column(0):
                 for line in (text.as_py() or "").lower().splitlines():
                     found[""] += 1
-                    found.update(words.intersection(WORD.findall(line)))
-        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["word", "n"])
+                    found.update(set(WORD.findall(line)))
+                if len(found) > HELD_WORDS:
+                    yield partial()
+                    found = Counter()
+        yield partial()
 
-    counts = files.select(text_col).mapInArrow(counted, "word string, n bigint").groupBy("word").agg(F.sum("n"))
-    found = dict(map(tuple, counts.collect()))  # as many rows as the templates have words
-    return found.pop("", 0), found
+    return files.select(text_col).mapInArrow(counted, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class Matcher:
-    """Best template of a line by cosine of TF-IDF vectors."""
+    """Lines of a text that may be the closest to a template by cosine of TF-IDF vectors.
 
-    def __init__(self, n_lines: int, counts: dict[str, int]) -> None:
-        self.rarest = math.log(1 + n_lines) + 1
-        self.idf = {w: math.log((1 + n_lines) / (1 + n)) + 1 for w, n in counts.items()}
+    ``counts`` has the words of the templates and all words in more than ``often`` lines.
+    The weights of other words are known within bounds only.
+    """
+
+    def __init__(self, n_lines: int, often: int, counts: dict[str, int]) -> None:
+        def weight(n: int) -> float:
+            return math.log((1 + n_lines) / (1 + n)) + 1
+
+        self.idf = {w: weight(n) for w, n in counts.items()}
+        self.absent, self.least, self.most = weight(0), weight(often) ** 2, weight(1) ** 2
         self.postings: dict[str, list[tuple[int, float]]] = {}
         for k, (_, notice) in enumerate(TEMPLATES):
-            vector, length = self._vector(notice)
-            for word, weight in vector.items():
-                self.postings.setdefault(word, []).append((k, weight / length))
-
-    def _vector(self, line: str) -> tuple[dict[str, float], float]:
-        vector = {w: n * self.idf.get(w, self.rarest) for w, n in Counter(WORD.findall(line.lower())).items()}
-        return vector, math.sqrt(sum(x * x for x in vector.values())) or 1.0
-
-    def best(self, text: str | None) -> tuple[str | None, float]:
-        """License and cosine of the closest line; the first of equals, by line and template."""
-        name, most = None, 0.0
-        for line in (text or "").splitlines():
-            vector, length = self._vector(line)
-            dots = [0.0] * len(TEMPLATES)
-            for word in vector.keys() & self.postings.keys():
-                for k, weight in self.postings[word]:
-                    dots[k] += weight * vector[word] / length
-            top = max(dots)
-            if top > most + 1e-12:
-                name, most = TEMPLATES[dots.index(top)][0], top
-        return name, most
+            vector = {w: n * self.idf.get(w, self.absent) for w, n in Counter(WORD.findall(notice.lower())).items()}
+            length = math.sqrt(sum(x * x for x in vector.values()))
+            for word, x in vector.items():
+                self.postings.setdefault(word, []).append((k, x / length))
+
+    def measured(self, words: Counter[str]) -> tuple[str, float, float, dict[str, int]] | None:
+        """Closest template, dot product with it, square sum of the known weights, and the other words."""
+        dots = [0.0] * len(TEMPLATES)
+        for word in words.keys() & self.postings.keys():
+            own = words[word] * self.idf.get(word, self.absent)
+            for k, weight in self.postings[word]:
+                dots[k] += weight * own
+        top = max(dots)
+        if not top:
+            return None
+        rare = {w: n for w, n in words.items() if w not in self.idf}
+        return TEMPLATES[dots.index(top)][0], top, sum((n * self.idf[w]) ** 2 for w, n in words.items() if w in self.idf), rare
+
+    def closest(self, text: str | None) -> list[dict]:
+        """The lines that can be the closest one, whatever the weights of their rare words are."""
+        found, sure = [], 0.0
+        for at, line in enumerate(dict.fromkeys((text or "").lower().splitlines())):
+            one = self.measured(Counter(WORD.findall(line)))
+            if one:
+                name, dot, known, rare = one
+                times = sum(n * n for n in rare.values())
+                highest = dot / math.sqrt(known + self.least * times)
+                if highest > sure + 1e-12 or (rare and highest >= sure):
+                    sure = max(sure, dot / math.sqrt(known + self.most * times))
+                    found.append((highest, {"at": at, "license": name, "dot": dot, "known": known, "rare": [{"word": w, "times": n} for w, n in rare.items()]}))
+        return [x for highest, x in found if highest >= sure - 1e-12]
 
 
 def scan_licenses(
@@ -100,17 +129,36 @@ def scan_licenses(
     NULL if there is none, and for NULL paths without a notice. ``cosine`` is that of the
     closest line in the file itself.
     """
-    n_lines, counts = line_counts(files, text_col)
+    counts = stored(count_lines(files, text_col), "line-counts")
+    n_lines, n_words = counts.agg(F.sum(F.when(F.col("word") == "", F.col("n"))), F.sum("n")).first()
+    n_lines, often = n_lines or 0, max(1, int(FREQUENT_SHARE * (n_words or 0)))
+    named = sorted({w for _, notice in TEMPLATES for w in WORD.findall(notice.lower())})
+    sent = F.col("word").isin(named) | (F.col("n") > often)
+    known = counts.where(sent & (F.col("word") != "")).toArrow()
+    known = files.sparkSession.sparkContext.broadcast(dict(zip(known.column(0).to_pylist(), known.column(1).to_pylist())))
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = Matcher(n_lines, counts)
+        matcher = Matcher(n_lines, often, known.value)
+        word = pa.struct([("word", pa.string()), ("times", pa.int64())])
+        line = [("at", pa.int32()), ("license", pa.string()), ("dot", pa.float64()), ("known", pa.float64()), ("rare", pa.list_(word))]
         for batch in batches:
-            found = [matcher.best(t.as_py()) for t in batch.column(1)]
-            names = pa.array([n if c >= least_cosine else None for n, c in found], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), names, pa.array([c for _, c in found], pa.float64())], names=["path", "own", "cosine"])
-
+            found = pa.array([matcher.closest(t.as_py()) for t in batch.column(1)], pa.list_(pa.struct(line)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), found], names=["path", "found"])
+
+    out = files.select(F.col(path_col).cast("string").alias("path"), text_col).mapInArrow(matched, f"path string, found {FOUND}")
+    out = stored(out.withColumn("row", F.monotonically_increasing_id()), "license-lines")
+    lines = out.select("row", F.explode("found").alias("line")).select("row", "line.*")
+    # Rare words meet their counts in a join; no word of it is in many lines.
+    rare = lines.select("row", "at", F.explode("rare").alias("w")).select("row", "at", "w.*").join(counts.where(~sent), "word")
+    weight = F.col("times") * (F.log(F.lit(float(1 + n_lines)) / (1 + F.col("n"))) + 1)
+    rare = rare.groupBy("row", "at").agg(F.sum(weight * weight).alias("more"))
+    cosine = F.round(F.col("dot") / F.sqrt(F.col("known") + F.coalesce("more", F.lit(0.0))), 12)
+    best = lines.join(rare, ["row", "at"], "left").select("row", "at", "license", cosine.alias("cosine"))
+    best = best.groupBy("row").agg(F.max_by("license", F.struct("cosine", -F.col("at"))).alias("closest"), F.max("cosine").alias("cosine"))
     parts = F.split("path", "/")
-    scanned = files.select(F.col(path_col).cast("string").alias("path"), text_col).mapInArrow(matched, "path string, own string, cosine double")
+    scanned = out.select("row", "path").join(best, "row", "left").select(
+        "path", F.when(F.col("cosine") >= least_cosine, F.col("closest")).alias("own"), F.coalesce("cosine", F.lit(0.0)).alias("cosine")
+    )
     scanned = scanned.withColumn("folder", F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/"))
     offers = scanned.where(F.element_at(parts, -1).rlike(LICENSE_FILE) & F.col("own").isNotNull())
     offers = offers.groupBy(F.col("folder").alias("above")).agg(F.min_by("own", F.struct(-F.col("cosine"), "own")).alias("offered"))
