@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -182,3 +183,15 @@ def test_closest_lines_match_plain_cosines(spark):
     for row in licenses.scan_licenses(files).collect():
         own = lines[6 * int(row.path) : 6 * int(row.path) + 6]
         assert abs(row.cosine - max(cosine(a, b) for a in own for b in notices)) < 1e-9
+
+
+def test_full_texts_and_headers_name_their_license(spark):
+    texts = {f.stem: f.read_text("utf-8") for f in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")}
+    rows = [(f"{k}/LICENSE", "Copyright (c) 2020 A. Person. All rights reserved.\n\n" + t) for k, t in texts.items()]
+    rows += [(f"{k}/code.py", "value = 1\n") for k in texts]
+    rows += [(f"headers/{k}", "#!/bin/sh\n" + re.sub("(?m)^", "# ", t) + "\nimport os\n" + "total = first_value + other_value\n" * 300) for k, t in texts.items() if "header" in k or k == "MIT"]
+    draw = random.Random(6)
+    rows += [(f"other/{k}", "\n".join(" ".join(draw.choices("the of and to a in is it for on with day".split(), k=12)) for _ in range(20))) for k in range(300)]
+    got = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    wrong = {p: x for p, x in got.items() if x != (None if p.startswith("other/") else p.replace("headers/", "").split("/")[0].split("_")[0])}
+    assert not wrong
