@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import decontamination, embedding_dedup, language_id, line_dedup, mixing, simhash_dedup, suffix_tree_lm, token_counts, token_files
+from wordloom.llm import decontamination, embedding_dedup, language_id, line_dedup, main_text, mixing, simhash_dedup, suffix_tree_lm, token_counts, token_files
 from wordloom.session import scratch_path
 
 
@@ -89,3 +89,9 @@ def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and group of each embedding, by a cosine of 0.95 or more; the first of a group is kept."""
     found = embedding_dedup.near_duplicates(_table(spark, sf_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of each web page, and its length."""
+    found = main_text.main_texts(_table(spark, sf_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
