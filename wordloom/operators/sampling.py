@@ -101,7 +101,8 @@ def integer_noise(vocab: DataFrame, power: float = 0.75) -> tuple[DataFrame, int
     total_weight, n_words = float(row[0] or 0.0), int(row[1])
     if n_words == 0:
         raise ValueError("the vocabulary is empty")
-    scale = 2.0 ** min(30, math.floor(math.log2(MAX_INT_WEIGHT_TOTAL / (total_weight * 1.01))))
+    # Words that the corpus never uses weigh nothing; without any other word all weigh the same.
+    scale = 2.0 ** min(30, math.floor(math.log2(MAX_INT_WEIGHT_TOTAL / (total_weight * 1.01)))) if total_weight else 1.0
     iw = w.select("word_id", F.greatest(F.lit(1), F.round(F.col("weight") * scale)).cast("long").alias("iw"))
     run = blocked_running_sum(iw, [], F.floor(F.col("word_id") / CDF_BLOCK), ["word_id"], ["iw"], prefix="before_")
     intervals = run.select("word_id", F.col("before_iw").alias("lo"), (F.col("before_iw") + F.col("iw")).alias("hi"))

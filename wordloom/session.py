@@ -11,6 +11,8 @@ from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
+# Paths given out for intermediate tables that may be removed again.
+_SCRATCH: set[str] = set()
 
 
 def build_session(
@@ -67,7 +69,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for a job's intermediate tables."""
-    return os.path.join(checkpoint_dir(spark), "wordloom", f"{name}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(checkpoint_dir(spark), "wordloom", f"{name}-{uuid.uuid4().hex[:12]}")
+    _SCRATCH.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table that this process wrote to a path from ``scratch_path``."""
+    if path not in _SCRATCH:
+        raise ValueError(f"not an intermediate table of this run: {path}")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    _SCRATCH.remove(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
