@@ -112,3 +112,18 @@ def test_sgd_pass_lowers_loss():
     first, n1 = TR.sgd_pass(w_in, w_out, centers[:400], contexts[:400], cum, settings, 0, 1.0, rng)
     later, n2 = TR.sgd_pass(w_in, w_out, centers, contexts, cum, settings, 400, 1.0, rng)
     assert later / n2 < first / n1
+
+
+def test_vector_sums_match_plain_sums(spark, monkeypatch):
+    monkeypatch.setattr(O, "HELD_SUMS", 3)
+    draw = np.random.default_rng(6)
+    rows = [(int(k), side, (draw.normal(size=2 + k % 2)).tolist()) for k, side in zip(draw.integers(0, 9, 500), "ab" * 250)]
+    rows += [(3, "a", None), (20, "b", None), (None, "a", [1.0])]
+    want = {}
+    for k, side, v in rows:
+        before = want.get((k, side), 0.0)
+        want[k, side] = None if v is None or before is None else before + np.array(v)
+    frame = spark.createDataFrame(rows, "k int, side string, grad array<double>").repartition(7)
+    got = {(r.k, r.side): r.grad for r in O.sum_vectors(frame, ["k", "side"]).collect()}
+    assert got.keys() == want.keys()
+    assert all((got[k] is None) if v is None else np.allclose(got[k], v) for k, v in want.items())

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from wordloom.operators import corpus as C
 from wordloom.operators import pairs as P
 from wordloom.operators import sampling as S
 
@@ -89,3 +90,21 @@ def test_shuffled_batches_are_a_repeatable_permutation(spark):
     assert sum(sizes) == n and sizes.count(7) == n // 7
     other = S.shuffle_batches(pairs, 7, seed=3, epoch=2).select("pos", "offset", "batch_id")
     assert sorted(a.collect()) != sorted(other.collect())
+
+
+def test_batches_by_document_sizes_equal_sorted_ones(spark):
+    sizes = {"b": 7, "a": 1, "c": 3, "d": 12}
+    rows = [(doc, p, (p * 5 + len(doc)) % 11) for doc, n in sizes.items() for p in range(n)]
+    seq = spark.createDataFrame(rows, "doc_key string, pos long, word_id int")
+    for window in (1, 3, 9):
+        pairs = P.window_pairs(seq, window)
+        got = S.assign_window_batches(pairs, C.doc_sizes(seq), window, 4)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, S.assign_batches(pairs, 4).collect()))
+    assert S.assign_window_batches(P.window_pairs(seq, 0), C.doc_sizes(seq), 0, 4).count() == 0
+
+
+def test_rare_words_are_found_like_frequent_ones(spark):
+    vocab = spark.createDataFrame([(k, f"w{k}", 9 - k) for k in range(6)], "word_id int, word string, count long")
+    tokens = spark.createDataFrame([(k, f"w{k * k % 8}") for k in range(40)] + [(99, None)], "i long, word string")
+    got = [sorted(map(tuple, C.look_up(tokens, vocab, "word", most).select("i", "word", "word_id", "count").collect())) for most in (2, 100)]
+    assert got[0] == got[1] == sorted((k, f"w{k * k % 8}", k * k % 8, 9 - k * k % 8) for k in range(40) if k * k % 8 < 6)

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import tokens as token_array
+from ..session import scratch_path
 from .indexing import blocked_running_sum, global_index
 
 # Lines of a document are prefix-summed in blocks of this many consecutive line numbers.
 LINE_BLOCK = 1024
-# A vocabulary up to this many words is broadcast to the token scan; above it the
-# lookup is a shuffle join (AQE splits partitions of very frequent words).
+# This many of the most frequent words are broadcast to the tokens that look them up.
+# Only tokens of rarer words are shuffled, so no frequent word is one task's key.
 BROADCAST_MAX_WORDS = 2_000_000
 
 
@@ -40,7 +41,9 @@ def clean_lines(text_lines: DataFrame, corpus: str | None = None,
 
 
 def with_tokens(lines: DataFrame, lower: bool = True) -> DataFrame:
-    """Add ``tokens`` (array) and ``n_tokens`` to a line table."""
+    """Add ``tokens`` (array) and ``n_tokens`` to a line table that lacks them."""
+    if "tokens" in lines.columns:
+        return lines
     return lines.withColumn("tokens", token_array("text", lower)).withColumn("n_tokens", F.size("tokens").cast("long"))
 
 
@@ -85,11 +88,26 @@ def vocabulary(tokens: DataFrame, min_count: int = 5) -> DataFrame:
     return ranked.select(F.col("_idx").cast("int").alias("word_id"), "word", F.col("count").cast("long"))
 
 
-def lookup_side(vocab: DataFrame, size: int | None = None) -> DataFrame:
-    """The vocabulary side of a token lookup, broadcast when its size is known to be small."""
-    n = vocab.count() if size is None else size
-    side = vocab.select("word", "word_id")
-    return F.broadcast(side) if n <= BROADCAST_MAX_WORDS else side
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that the plan behind it runs once."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def look_up(tokens: DataFrame, words: DataFrame, key: str, most: int | None = None) -> DataFrame:
+    """``tokens`` joined with the rows of ``words`` (``word_id`` and others) on ``key``; tokens of other words go.
+
+    Ids are in the order of frequency. The first ``most`` words are broadcast, which
+    settles nearly all tokens; what is left is shuffled to the rarer words.
+    """
+    most = BROADCAST_MAX_WORDS if most is None else most
+    first = F.broadcast(words.where(F.col("word_id") < most))
+    if not words.where(F.col("word_id") >= most).limit(1).count():
+        return tokens.join(first, key)
+    marked = stored(tokens.join(first.withColumn("_known", F.lit(True)), key, "left"), "looked-up")
+    rest = marked.where("_known is null").select(*tokens.columns).join(words.where(F.col("word_id") >= most), key)
+    return marked.where("_known").drop("_known").unionByName(rest)
 
 
 def encode(lines: DataFrame, vocab: DataFrame, lower: bool = True, with_words: bool = False) -> DataFrame:
@@ -98,15 +116,14 @@ def encode(lines: DataFrame, vocab: DataFrame, lower: bool = True, with_words: b
     ``src_pos`` is the token's position among all tokens of the document, ``pos`` its
     position among the in-vocabulary ones. Out-of-vocabulary tokens leave no hole.
 
-    The vocabulary lookup is map-side (broadcast when small). All tokens of a line are
-    then still in one partition, so partial aggregation packs each line's kept
-    ``(i, word_id)`` into one array before the shuffle: only line-level rows move, and
-    positions come from per-line offsets plus the index in that array.
+    Frequent words are looked up where the tokens are (see ``look_up``). Partial
+    aggregation then packs each line's kept ``(i, word_id)`` into arrays before the
+    shuffle: only line-level rows move, and positions come from per-line offsets plus
+    the index in that array.
     """
     with_tok = with_tokens(lines, lower)
     toks = with_tok.select("line_id", F.posexplode("tokens").alias("i", "word"))
-    side = lookup_side(vocab)
-    kept = toks.join(side, "word").select("line_id", "i", F.col("word_id").cast("int").alias("word_id"))
+    kept = look_up(toks, vocab.select("word", "word_id"), "word").select("line_id", "i", F.col("word_id").cast("int").alias("word_id"))
     per_line = kept.groupBy("line_id").agg(F.array_sort(F.collect_list(F.struct("i", "word_id"))).alias("_kept"))
     empty = F.array().cast("array<struct<i:int,word_id:int>>")
     line_counts = with_tok.select("line_id", "doc_key", "line_no", "n_tokens").join(per_line, "line_id", "left")
@@ -126,7 +143,7 @@ def encode(lines: DataFrame, vocab: DataFrame, lower: bool = True, with_words: b
         F.col("_t.word_id").alias("word_id"),
     )
     if with_words:
-        out = out.join(lookup_side(vocab).select("word_id", "word"), "word_id").select(*out.columns, "word")
+        out = look_up(out, vocab.select("word_id", "word"), "word_id").select(*out.columns, "word")
     return out
 
 
@@ -156,10 +173,10 @@ def doc_sizes(seq: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     return seq.groupBy(*extra_keys, "doc_key").agg(F.count(F.lit(1)).alias("n"))
 
 
-def doc_order_starts(doc_counts: DataFrame) -> DataFrame:
-    """For (doc_key, n): ``start``, the number of tokens in documents with a lower doc_key."""
-    idx = global_index(doc_counts.select("doc_key", "n"), [F.col("doc_key")], "_i")
+def doc_order_starts(doc_counts: DataFrame, values: list[str]) -> DataFrame:
+    """doc_key and ``start_<v>`` for each of ``values``: its sum over documents with a lower doc_key."""
+    idx = global_index(doc_counts.select("doc_key", *values), [F.col("doc_key")], "_i")
     # Prefix over documents: blocks of 4096 consecutive documents in doc_key order.
-    return blocked_running_sum(idx, [], F.floor(F.col("_i") / 4096), ["_i"], ["n"], prefix="start_").select(
-        "doc_key", "n", F.col("start_n").alias("start")
+    return blocked_running_sum(idx, [], F.floor(F.col("_i") / 4096), ["_i"], values, prefix="start_").select(
+        "doc_key", *(f"start_{v}" for v in values)
     )

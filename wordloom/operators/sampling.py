@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.random import uniform
-from .corpus import renumber
+from .corpus import doc_order_starts, look_up, renumber
 from .indexing import blocked_running_sum, global_index
-from ..session import ship_by_value
+from ..session import materialize, ship_by_value
 
 CDF_BLOCK = 4096
 MAX_INT_WEIGHT_TOTAL = 2**52
@@ -54,15 +54,11 @@ def subsample(encoded: DataFrame, vocab: DataFrame, t: float, seed: int, epoch:
     """
     kp = keep_probabilities(vocab, t).select("word_id", "keep_prob")
     ep = epoch if isinstance(epoch, F.Column) else F.lit(epoch)
-    joined = encoded.join(F.broadcast(kp) if _small(kp) else kp, "word_id")
+    joined = look_up(encoded, kp, "word_id")
     kept = joined.where(uniform(seed, "subsample", ep, "doc_key", "src_pos") < F.col("keep_prob")).drop("keep_prob")
     return renumber(kept, ("epoch",) if "epoch" in encoded.columns else ())
 
 
-def _small(df: DataFrame, limit: int = 2_000_000) -> bool:
-    return df.count() <= limit
-
-
 def window_radius(seed: int, window: int, epoch: int | F.Column = 1, keys: tuple[str, ...] = ("doc_key", "pos")) -> F.Column:
     """A radius uniform in 1..window keyed by (seed, epoch, keys)."""
     ep = epoch if isinstance(epoch, F.Column) else F.lit(epoch)
@@ -237,30 +233,56 @@ def sample_negatives(
 
 
 def assign_batches(pairs: DataFrame, batch_size: int) -> DataFrame:
-    """batch_id in the fixed unshuffled order: |offset|, left before right, doc_key, pos."""
+    """batch_id of any pairs in the unshuffled order: |offset|, left before right, doc_key, pos."""
     order = [F.abs("offset"), (F.col("offset") > 0), F.col("doc_key"), F.col("pos")]
     idx = global_index(pairs, order, "_rank")
     return idx.withColumn("batch_id", F.floor(F.col("_rank") / batch_size).cast("long")).drop("_rank")
 
 
-# Blocks of a uniform shuffle key: the block totals (one row each) are prefix-summed in
-# one task; one block's pairs are sorted inside one task.
-SHUFFLE_BLOCKS = 1 << 18
+def assign_window_batches(pairs: DataFrame, doc_sizes: DataFrame, window: int, batch_size: int) -> DataFrame:
+    """As ``assign_batches``, for all pairs of a fixed window, without sorting them.
 
-
-def shuffle_batches(pairs: DataFrame, batch_size: int, seed: int, epoch: int = 1) -> DataFrame:
+    ``doc_sizes`` holds doc_key and the number of tokens ``n``. A document has ``n - d``
+    pairs at each side of distance ``d``, in the order of positions. So a pair's rank
+    follows from its position and the sizes of the documents before its own.
+    """
+    if window < 1:
+        return assign_batches(pairs, batch_size)
+    distances = range(1, window + 1)
+    counts = doc_sizes.select("doc_key", *(F.greatest(F.col("n") - d, F.lit(0)).cast("long").alias(f"n{d}") for d in distances))
+    before = materialize(doc_order_starts(counts, [f"n{d}" for d in distances]))
+    totals = counts.agg(*(F.sum(c) for c in counts.columns[1:])).first()
+    starts, done = {}, 0
+    for d, total in zip(distances, totals):
+        starts[-d], starts[d] = done, done + (total or 0)
+        done += 2 * (total or 0)
+    small = before.count() <= BROADCAST_MAX_DOCS
+    joined = pairs.join(F.broadcast(before) if small else before, "doc_key")
+    offset = F.col("offset")
+    rank = F.coalesce(*(F.when(offset == o, F.lit(start) + F.col(f"start_n{abs(o)}") + F.col("pos") + min(o, 0)) for o, start in starts.items()), F.lit(0))
+    return joined.select(*pairs.columns, F.floor(rank / batch_size).cast("long").alias("batch_id"))
+
+
+# Documents whose places in the order are broadcast to their pairs.
+BROADCAST_MAX_DOCS = 1_000_000
+# Pairs that are ranked together in a shuffled order.
+SHUFFLE_BLOCK_PAIRS = 1 << 16
+
+
+def shuffle_batches(pairs: DataFrame, batch_size: int, seed: int, epoch: int = 1, n_pairs: int | None = None) -> DataFrame:
     """batch_id after a uniform, repeatable permutation of all pairs of the epoch.
 
     The permutation is the order of a keyed uniform draw. Because the key is uniform,
     ``floor(key * blocks)`` cuts the order into blocks of about equal size: blocks are
     counted, their starts prefix-summed over the few block totals, and each pair's rank
     is its block's start plus its rank inside the block. One shuffle by block, no global
-    sort.
+    sort. ``n_pairs``, counted if not given, sets the number of blocks.
     """
+    blocks = max(1, (pairs.count() if n_pairs is None else n_pairs) // SHUFFLE_BLOCK_PAIRS)
     key = uniform(seed, "shuffle", F.lit(epoch), "doc_key", "pos", "offset")
     keyed = pairs.withColumn("_key", key).withColumn("_one", F.lit(1).cast("long"))
     ranked = blocked_running_sum(
-        keyed, [], F.floor(F.col("_key") * SHUFFLE_BLOCKS), ["_key", "doc_key", "pos", "offset"], ["_one"], prefix="_rank"
+        keyed, [], F.floor(F.col("_key") * blocks), ["_key", "doc_key", "pos", "offset"], ["_one"], prefix="_rank"
     )
     return ranked.withColumn("batch_id", F.floor(F.col("_rank_one") / batch_size).cast("long")).drop(
         "_rank_one", "_key", "_one"

@@ -27,7 +27,8 @@ def _lines(spark: SparkSession, tables_dir: str, corpus: str | None = None,
 
 
 def _vocab(spark, tables_dir, min_count=5, corpus=None, lower=True):
-    lines = _lines(spark, tables_dir, corpus)
+    # Vocabulary, ids and positions all read the tokens: the text is tokenized once.
+    lines = C.stored(C.with_tokens(_lines(spark, tables_dir, corpus), lower).drop("text"), "tokens")
     return lines, C.vocabulary(C.token_rows(lines, lower), min_count)
 
 
@@ -166,9 +167,9 @@ def corpus_sequence_pairs(
 ) -> DataFrame:
     """gpos, offset, center_id, context_id over all documents joined in doc_key order."""
     enc = _encoded(spark, tables_dir, min_count, corpus)[2]
-    starts = C.doc_order_starts(_doc_kept(enc))
-    seq = enc.join(starts.select("doc_key", "start"), "doc_key").select(
-        (F.col("start") + F.col("pos")).alias("gpos"), "word_id"
+    starts = C.doc_order_starts(_doc_kept(enc), ["n"])
+    seq = enc.join(starts, "doc_key").select(
+        (F.col("start_n") + F.col("pos")).alias("gpos"), "word_id"
     )
     pairs = P.window_pairs(seq, window_size, seq_cols=(), pos_col="gpos")
     return pairs.select(F.col("pos").alias("gpos"), "offset", "center_id", "context_id")
@@ -212,8 +213,8 @@ def assign_batches(
     window_size: int = 5, batch_size: int = 448,
 ) -> DataFrame:
     """Pairs cut into consecutive batches in the fixed order |offset|, left first, doc_key, pos."""
-    enc = _encoded(spark, tables_dir, min_count, corpus)[2]
-    b = S.assign_batches(P.window_pairs(enc, window_size), batch_size)
+    enc = C.stored(_encoded(spark, tables_dir, min_count, corpus)[2], "encoded")
+    b = S.assign_window_batches(P.window_pairs(enc, window_size), C.doc_sizes(enc), window_size, batch_size)
     return b.select("doc_key", "pos", "offset", "batch_id", "center_id", "context_id")
 
 
@@ -222,8 +223,9 @@ def shuffle_batches(
     window_size: int = 5, batch_size: int = 448, seed: int = 42, epoch: int = 1,
 ) -> DataFrame:
     """Pairs of an epoch in a repeatable uniform random order, cut into batches."""
-    enc = _encoded(spark, tables_dir, min_count, corpus)[2]
-    b = S.shuffle_batches(P.window_pairs(enc, window_size), batch_size, seed, epoch)
+    enc = C.stored(_encoded(spark, tables_dir, min_count, corpus)[2], "encoded")
+    n_pairs = C.doc_sizes(enc).agg(F.sum(P.pair_count_closed_form(F.col("n"), window_size))).first()[0] or 0
+    b = S.shuffle_batches(P.window_pairs(enc, window_size), batch_size, seed, epoch, n_pairs)
     return b.select("doc_key", "pos", "offset", "batch_id", "center_id", "context_id")
 
 
@@ -399,16 +401,20 @@ def approx_vocab_size(spark: SparkSession, tables_dir: str, lg_config_k: int = 1
     return both.select("corpus", F.hll_sketch_estimate("_sk").cast("long").alias("distinct_words"))
 
 
+# Words that a sketch of frequent ones keeps track of.
+SKETCH_ITEMS = 20_000
+
+
 def approx_frequent_words(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame:
-    """rank, word, count of the most frequent tokens.
+    """rank, word, count of the most frequent tokens, estimated in one pass.
 
-    Counts come from one aggregation pass with map-side combining, so each task
-    ships one row per distinct word it saw; the top list is taken without a global sort.
+    Each task keeps a sketch of ``SKETCH_ITEMS`` frequent words, and only the sketches are
+    merged, so no list of all distinct words is shuffled. With N tokens an estimate is
+    less than N / 1000 off.
     """
     lines = _lines(spark, tables_dir, columns=("text",))
     toks = lines.select(F.explode(token_array("text")).alias("word"))
-    counts = toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    best = counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(top)
+    best = toks.agg(F.expr(f"approx_top_k(word, {top}, {SKETCH_ITEMS})").alias("top")).select(F.inline("top")).withColumnRenamed("item", "word")
     w = Window.orderBy(F.col("count").desc(), F.col("word").asc())  # at most `top` rows
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "word", F.col("count").cast("long"))
 
