@@ -129,7 +129,7 @@ def learn(texts: DataFrame, least_share: float = LEAST_SHARE, least_divergence:
     for k in range(DEPTH + 1):
         own = length == k
         names, at = np.unique(past[own], return_inverse=True)
-        sums = np.zeros((max(len(names), k == 0), 256))
+        sums = np.zeros((max(len(names), int(k == 0)), 256))
         np.add.at(sums, (at, after[own]), n[own])
         counts.append(sums)
         seen.append(names)
