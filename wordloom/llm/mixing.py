@@ -48,7 +48,7 @@ def mix(
     """``docs`` with each row repeated to meet ``weights`` (source, weight), in random order.
 
     Weights are relative; the expected amount of text stays as it is. The column ``copy``
-    numbers a row's copies from 1 and replaces a column of that name. NULL is a source like
+    numbers a row's copies from 1 and replaces a column of that name; all others stay. NULL is a source like
     any other. Sources without a positive weight are left out, rows with NULL or empty text
     are repeated like others, and rows alike in id and text get the same number of copies.
     The same seed gives the same copies.
@@ -58,17 +58,18 @@ def mix(
     rates = sizes.join(wanted, F.col("source").eqNullSafe(F.col("named"))).select("source", "size", "weight")
     total = rates.agg(F.sum("size").alias("size"), F.sum("weight").alias("weight"), F.count("*").alias("n")).first()
     rate = F.col("weight") / F.lit(float(total["weight"] or 1)) * F.lit(float(total["size"] or 1)) / F.col("size")
-    rates = rates.select(F.col("source").alias("_source"), _distribution(rate).alias("_sums"))
+    rates = rates.select("source", _distribution(rate).alias("sums"))
     if total["n"] <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
     docs = docs.drop("copy")
     own = F.xxhash64(F.lit(seed), docs[id_col], docs[text_col])
     uniform = (F.shiftrightunsigned(own, 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    drawn = docs.withColumn("_hash", own).withColumn("_uniform", uniform)
-    drawn = drawn.join(rates, docs[source_col].eqNullSafe(F.col("_source")))
-    copies = F.size(F.filter("_sums", lambda p: p <= F.col("_uniform")))
-    drawn = drawn.withColumn("_copies", copies).where("_copies > 0")
-    out = drawn.select(*docs.columns, "_hash", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
-    order = F.xxhash64(F.lit(seed + 1), "_hash", "copy")
-    out = out.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order")
-    return out.select(*docs.columns, "copy")
+    # The row is one column meanwhile, so that its names can't clash with those used here.
+    drawn = docs.select(F.struct("*").alias("row"), docs[source_col].alias("named"), own.alias("hash"), uniform.alias("uniform"))
+    drawn = drawn.join(rates, F.col("named").eqNullSafe(F.col("source")))
+    copies = F.size(F.filter("sums", lambda p: p <= F.col("uniform")))
+    drawn = drawn.select("row", "hash", copies.alias("copies")).where("copies > 0")
+    out = drawn.select("row", "hash", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    order = F.xxhash64(F.lit(seed + 1), "hash", "copy")
+    out = out.select("row", "copy", order.alias("order")).repartition("order").sortWithinPartitions("order")
+    return out.select("row.*", "copy")
