@@ -3,16 +3,17 @@
 Every three consecutive lines that are not blank form a window, and so do one or two lines
 that hold over 50 words; windows overlap. Of a window that occurs several times, the first
 occurrence in the order of document ids stays. The lines covered by later occurrences are
-removed.
+removed. One that overlaps the first, as in a run of equal lines, isn't a repetition.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.llm.staging import stored
 from wordloom.session import ship_by_value
 
 ship_by_value(__name__)
@@ -25,12 +26,18 @@ UNSPACED = "".join(rf"\p{{Is{x}}}" for x in ("Han", "Hiragana", "Katakana", "Tha
 WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]+"
 
 
+def _word_count(line: Column) -> Column:
+    """Words of a line; in plain ASCII these are what lies between white space."""
+    ascii_only = F.octet_length(line) == F.length(line)
+    return F.when(ascii_only, F.regexp_count(line, F.lit(r"\S+"))).otherwise(F.regexp_count(line, F.lit(WORD)))
+
+
 def _windows(docs: DataFrame, window_lines: int) -> DataFrame:
     """(id, digest, window, first, last) with the places of each window's outer lines."""
     lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("at"), F.trim(x).alias("line")))
     hashed = F.transform(
         F.filter(lines, lambda x: x["line"] != ""),
-        lambda x: F.struct(x["at"], F.xxhash64(x["line"]).alias("hash"), F.regexp_count(x["line"], F.lit(WORD)).alias("words")),
+        lambda x: F.struct(x["at"], F.xxhash64(x["line"]).alias("hash"), _word_count(x["line"]).alias("words")),
     )
     rows = docs.select("id", "digest", hashed.alias("lines")).where(F.size("lines") > 0)
     whole = F.least(F.size("lines"), F.lit(window_lines))
@@ -81,11 +88,12 @@ def remove_repeated_lines(
     as they are. Rows alike in id and text are one document: they keep the same lines.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
-    windows = _windows(docs, window_lines)
-    place = F.struct("id", "digest", "first")
+    windows = stored(_windows(docs, window_lines), "line-windows")
+    place = F.struct("id", "digest", "first", "last")
     repeated = windows.groupBy("window").agg(F.min(place).alias("kept"), F.max(place).alias("latest"))
     repeated = repeated.where("kept != latest").select("window", "kept")
-    later = windows.join(repeated, "window").where(place != F.col("kept"))
+    overlaps = F.col("id").eqNullSafe(F.col("kept.id")) & (F.col("digest") == F.col("kept.digest")) & (F.col("first") <= F.col("kept.last"))
+    later = windows.join(repeated, "window").where(~overlaps)
     spans = later.groupBy(F.col("id").alias("own_id"), F.col("digest").alias("own_digest"))
     spans = spans.agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     same = F.col("id").eqNullSafe(F.col("own_id")) & (F.col("digest") == F.col("own_digest"))
