@@ -13,9 +13,13 @@ import pytest
 
 import plain_lookups as LR
 import plain_text_jobs as TR
+from pyspark.sql import functions as F
+from wordloom.functions.text import tokens
+from wordloom.operators import corpus as C
 from wordloom.plans import corpus_jobs as CJ
 from wordloom.plans import lookup_jobs as LJ
 from wordloom.plans import model_jobs as MJ
+from wordloom.sources.tables import read_table
 
 SCALES = ["odd", "sf0.001"]
 
@@ -127,3 +131,14 @@ def test_a_corpus_without_words_has_a_vocabulary_size(spark, out_dir):
     spark.createDataFrame(rows, "line_id long, corpus string, text string").write.parquet(f"{out_dir}/text_lines.parquet")
     got = {r.corpus: r.distinct_words for r in CJ.approx_vocab_size(spark, out_dir).collect()}
     assert got == {"full": 2, "blank": 0, None: 2}
+
+
+def test_estimated_word_counts_are_close(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.01")
+    exact = C.clean_lines(read_table(spark, tables, "text_lines")).select(F.explode(tokens("text")).alias("word"))
+    exact = {r.word: r["count"] for r in exact.groupBy("word").count().collect()}
+    total, least = sum(exact.values()), sorted(exact.values())[-100]
+    got = CJ.approx_frequent_words(spark, tables).collect()
+    assert sorted(r["rank"] for r in got) == list(range(1, 101))
+    assert all(abs(r["count"] - exact[r.word]) <= total / 1000 for r in got)
+    assert {w for w, n in exact.items() if n > least + total / 500} <= {r.word for r in got}

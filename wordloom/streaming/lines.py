@@ -48,8 +48,18 @@ def utc_hour(ts: F.Column) -> F.Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+MEMORY_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
 def read_line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """A stream of delivered lines from Parquet files in ``landing_dir``, oldest files first."""
+    """A stream of delivered lines from Parquet files in ``landing_dir``, oldest files first.
+
+    Unless the session names another state store, seen lines are remembered in RocksDB, on
+    the executors' disks and in the checkpoint folder, as they do not fit in memory forever.
+    """
+    if spark.conf.get(STATE_STORE, MEMORY_STORE) == MEMORY_STORE:
+        spark.conf.set(STATE_STORE, MEMORY_STORE.replace("HDFSBacked", "RocksDB"))
     return (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
