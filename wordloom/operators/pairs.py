@@ -36,12 +36,14 @@ def window_pairs(
     radius_col: str | None = None,
     center_filter: F.Column | None = None,
     chunk: int = CHUNK,
+    id_type: str = "int",
 ) -> DataFrame:
     """Every (center, context) pair at offsets -window..-1, 1..window within a sequence.
 
     ``pos_col`` must number each sequence gap-free from 0. With ``radius_col`` a center
     keeps only offsets with ``|offset| <= radius``. ``center_filter`` (over ``id_col``)
-    restricts which centers emit pairs; all tokens still serve as contexts.
+    restricts which centers emit pairs; all tokens still serve as contexts. ``id_type`` is
+    the type of both ids in the result; a struct carries more of each token along.
     Returns seq cols, pos, offset, center_id, context_id.
     """
     seq_cols = list(seq_cols)
@@ -77,7 +79,7 @@ def window_pairs(
         keep = lambda x: x["context_id"].isNotNull()
     exploded = own.select(*seq_cols, "pos", "center_id", F.inline(F.filter("_ctx", keep)))
     return exploded.select(
-        *seq_cols, "pos", F.col("offset").cast("int"), F.col("center_id").cast("int"), F.col("context_id").cast("int")
+        *seq_cols, "pos", F.col("offset").cast("int"), F.col("center_id").cast(id_type), F.col("context_id").cast(id_type)
     )
 
 

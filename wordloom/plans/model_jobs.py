@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import vectors as V
+from ..operators import corpus as C
 from ..operators import objective as O
 from ..session import materialize, scratch_path
 from ..sources import checkpoints as CK
@@ -393,3 +394,46 @@ SELECT r.run_id, coalesce(count(b.batch_id), 0) AS batches, coalesce(sum(b.examp
        coalesce(avg(b.loss), 0.0) AS avg_loss
 FROM runs r LEFT JOIN batches b ON b.run_id = r.run_id GROUP BY r.run_id
 """
+
+
+def vocab_drift_between_runs(spark: SparkSession, tables_dir: str, run_a: int | None = None, run_b: int | None = None) -> DataFrame:
+    """run_a, run_b, word, change, id_a, id_b, id_shift: words gained, lost or kept from one run's final model to another's.
+
+    Without names the two lowest run ids with snapshots are compared.
+    """
+    rows = _vectors(spark, tables_dir)
+    if run_a is None or run_b is None:
+        runs = [r[0] for r in rows.select("run_id").distinct().orderBy("run_id").limit(2).collect()]
+        if len(runs) < 2:
+            raise ValueError("comparing runs needs two runs with snapshots")
+        run_a, run_b = runs
+    a, b = (snapshot(rows, run).groupBy("word").agg(F.min("word_id").alias(f"id_{x}")) for run, x in ((run_a, "a"), (run_b, "b")))
+    change = F.when(F.col("id_a").isNull(), "gained").when(F.col("id_b").isNull(), "lost").otherwise("kept")
+    return a.join(b, "word", "full").select(
+        F.lit(run_a).cast("bigint").alias("run_a"), F.lit(run_b).cast("bigint").alias("run_b"), "word",
+        change.alias("change"), "id_a", "id_b", (F.col("id_b") - F.col("id_a")).alias("id_shift"),
+    )
+
+
+# Bytes of word vectors that are broadcast to the documents that hold the words.
+BROADCAST_VECTOR_BYTES = 64 << 20
+
+
+def document_vectors(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """run_id, doc_key, tokens, known, vector: each document as the mean of its words' input vectors.
+
+    ``known`` counts the tokens that have a usable vector; without any, ``vector`` is NULL.
+    """
+    rid = default_run(spark, tables_dir) if run_id is None else run_id
+    lines = C.stored(C.with_tokens(C.clean_lines(read_table(spark, tables_dir, "text_lines"))).select("doc_key", "tokens", "n_tokens"), "tokens")
+    words = snapshot(_vectors(spark, tables_dir), rid).where(~F.exists("w_in", lambda x: F.isnan(x))).select("word_id", "word", "w_in")
+    dimension = words.agg(F.max(F.size("w_in"))).first()[0] or 1
+    counts = lines.select("doc_key", F.explode("tokens").alias("word")).groupBy("doc_key", "word").agg(F.count("*").alias("n"))
+    found = C.stored(C.look_up(counts, words, "word", BROADCAST_VECTOR_BYTES // (4 * dimension)), "known-words")
+    sums = O.sum_vectors(found.select("doc_key", V.scale("w_in", F.col("n")).alias("total")), ["doc_key"], "total")
+    known = found.groupBy("doc_key").agg(F.sum("n").alias("known")).join(sums, "doc_key")
+    docs = lines.groupBy("doc_key").agg(F.sum("n_tokens").alias("tokens"))
+    return docs.join(known, "doc_key", "left").select(
+        F.lit(rid).cast("bigint").alias("run_id"), "doc_key", "tokens", F.coalesce("known", F.lit(0)).cast("bigint").alias("known"),
+        V.scale("total", 1.0 / F.col("known")).alias("vector"),
+    )
