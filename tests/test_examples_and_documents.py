@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from wordloom.plans import corpus_jobs as CJ
+from wordloom.plans import lookup_jobs as LJ
 from wordloom.plans import model_jobs as MJ
 from wordloom.plans import training_jobs as TJ
 from wordloom.sources.tables import read_table
@@ -65,3 +66,28 @@ def test_vocabulary_changes_turn_around(spark, data_dir):
         (r.word, r.change, r.id_a, r.id_b, r.id_shift) for r in back
     }
     assert len(there) == len({r.word for r in there}) and all((r.id_shift is None) == (r.change != "kept") for r in there)
+
+
+def test_analogy_accuracy_matches_a_scan(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    got = {(r.run_id, r.epoch): r for r in LJ.word_analogy_accuracy(spark, tables).collect()}
+    pairs = {tuple(r) for r in read_table(spark, tables, "analogy_pairs").select("relation_id", "word_a", "word_b").collect() if None not in tuple(r)}
+    questions = [(a, b, c, d) for r, a, b in pairs for q, c, d in pairs if r == q and (a, b) != (c, d)]
+    snaps = defaultdict(list)
+    for r in read_table(spark, tables, "vector_rows").collect():
+        snaps[r.run_id, r.epoch].append((r.word_id, r.word, r.w_in))
+    assert got.keys() == snaps.keys() and any(r.correct for r in got.values())
+    for key, rows in snaps.items():
+        rows.sort(key=lambda r: r[0])
+        place = {word: k for k, (_, word, _) in enumerate(rows)}
+        v = np.array([x for *_, x in rows], float)
+        norms = np.linalg.norm(v, axis=1)
+        asked = [q for q in questions if all(w in place for w in q[:3])]
+        correct = 0
+        for a, b, c, d in asked:
+            target = v[place[b]] - v[place[a]] + v[place[c]]
+            scores = v @ target / np.maximum(norms * np.linalg.norm(target), 1e-12)
+            scores[[place[a], place[b], place[c]]] = np.nan
+            best = np.argsort(np.where(np.isnan(scores), np.inf, -scores), kind="stable")[:5]
+            correct += d in place and place[d] in best and not np.isnan(scores[place[d]])
+        assert (got[key].questions, got[key].answered, got[key].correct) == (len(questions), len(asked), correct)
