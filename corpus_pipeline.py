@@ -10,20 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.llm import decontamination, jobs, language_id, mixing, simhash_dedup, token_files
+from wordloom.llm.staging import stored
 from wordloom.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in a language that the labelled documents teach; texts without a letter go."""
+    """Documents whose text is in a language that the labelled documents teach; texts without a letter go.
+
+    Without labelled documents only the latter go.
+    """
     languages = language_id.learn(docs)
-    return language_id.identify(docs, languages).where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    # The other columns are one column meanwhile, so that no added one replaces them.
+    others = F.struct(*(c for c in docs.columns if c != "text"))
+    found = language_id.identify(docs.select(others.alias("row"), "text"), languages).where(F.col("lang_pred") != language_id.UNKNOWN)
+    return found.select(*(c if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash_dedup.near_duplicates(docs, shingle_words=4, max_bits=4)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near-duplicates, chosen by row, whatever the ids."""
+    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    groups = simhash_dedup.near_duplicates(rows.select("number", "row.text"), shingle_words=4, max_bits=4, id_col="number")
+    kept = groups.where("number = component_id").select("number")
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
