@@ -73,9 +73,34 @@ def test_vector_links_match_all_pairs(spark):
     unit = v / np.linalg.norm(v, axis=1, keepdims=True)
     links = unit @ unit.T >= 0.95
     assert [got[k].n_links for k in range(300)] == (links.sum(axis=1) - 1).tolist()
+    least = np.arange(300)
+    for _ in range(300):
+        least = np.where(links, least, 300).min(axis=1)
+    assert [got[k].component_id for k in range(300)] == least.tolist()
     assert all((got[k].n_links, got[k].component_id) == (0, k) for k in (900, 901, 902, 903))
 
 
+def test_beams_widen_without_links():
+    draw = np.random.default_rng(4)
+    v = draw.normal(size=(3000, 48)).astype(np.float32)
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    beams, search = [], embedding_dedup.beam_search
+
+    def noted(vectors, links, queries, entries, beam):
+        beams.append(beam)
+        return search(vectors, links, queries, entries, beam)
+
+    layers, top = embedding_dedup.build_graph(v), int(np.random.default_rng(embedding_dedup.SEED).random(len(v)).argmin())
+    embedding_dedup.beam_search = noted
+    try:
+        rows, found = embedding_dedup.linked(v, layers, top, v[:500], 0.95)
+    finally:
+        embedding_dedup.beam_search = search
+    # Each vector only finds itself; far-off neighbours in many dimensions need a wider beam than the first.
+    assert sorted(zip(rows.tolist(), found.tolist())) == [(k, k) for k in range(500)]
+    assert max(beams) > embedding_dedup.BEAM
+
+
 def test_token_files_give_every_id_back(spark, out_dir):
     ids = np.random.default_rng(1).choice([2, 255, 256, 50_000, 70_000, 2**32 - 1], 3000).astype(np.uint32)
     levels, bitmaps, ranks = token_files.pack(ids)

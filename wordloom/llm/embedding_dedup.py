@@ -3,7 +3,9 @@
 Equal vectors are compared once. The distinct vectors are dealt into shards by hash, and
 each shard gets a hierarchical navigable small-world graph. Every vector is searched for
 in every shard by beam search. Per search task, some vectors are also compared with the
-whole shard; the beams widen until they find all links that these audits know. A vector
+whole shard; the beams widen until they find all links and nearly all nearest neighbours
+that these audits know. Shards are as large as a task's memory allows, so that there are
+few of them to search, but never fewer than eight, which share the work. A vector
 whose beam holds nothing but links is compared with the whole shard. Links are verified
 in double precision, and linked vectors form components.
 """
@@ -23,10 +25,13 @@ from wordloom.session import ship_by_value
 ship_by_value(__name__)
 
 LEAST_COSINE = 0.95
-SHARD_VECTORS = 6144
+#: Most bytes of a shard's vectors in double precision, and the least number of shards.
+SHARD_BYTES, LEAST_SHARDS = 1 << 25, 8
 NEIGHBORS = 12
 BEAM = 24
 AUDITS = 128
+#: Neighbours of each audited vector that count, linked or not, and the share of them to be found.
+AUDITED_NEIGHBORS, LEAST_RECALL = 4, 0.95
 SEED = 5
 #: Rounding of single precision, allowed for before a link is verified.
 SLACK = 1e-4
@@ -138,12 +143,15 @@ def linked(vectors: np.ndarray, layers: list[np.ndarray], top: int, queries: np.
     least -= SLACK
     audits = np.arange(min(AUDITS, len(queries)))
     truth = len(_exact(vectors, queries, audits, least)[0])
+    nearest = min(AUDITED_NEIGHBORS, len(vectors))
+    floor = np.partition(queries[audits] @ vectors.T, -nearest, axis=1)[:, -nearest, None] - SLACK
     entries, beam = enter(vectors, layers[:-1], queries, top), BEAM
     while beam < len(vectors):
         ids, near = beam_search(vectors, layers[-1], queries, entries, beam)
         full = near.min(axis=1) >= least
         hit = (near >= least) & ~full[:, None]
-        if hit[audits].sum() + len(_exact(vectors, queries, audits[full[audits]], least)[0]) >= truth:
+        recall = np.minimum((near[audits] >= floor).sum(axis=1), nearest).sum() / (nearest * len(audits))
+        if recall >= LEAST_RECALL and hit[audits].sum() + len(_exact(vectors, queries, audits[full[audits]], least)[0]) >= truth:
             rows, columns = np.nonzero(hit)
             more = _exact(vectors, queries, np.flatnonzero(full), least)
             return np.concatenate([rows, more[0]]), np.concatenate([ids[rows, columns], more[1]])
@@ -173,7 +181,7 @@ def _matrix(column: pa.Array, dimension: int) -> np.ndarray:
 
 
 def near_duplicates(
-    rows: DataFrame, least_cosine: float = LEAST_COSINE, shard_vectors: int = SHARD_VECTORS,
+    rows: DataFrame, least_cosine: float = LEAST_COSINE, shard_vectors: int | None = None,
     id_col: str = "vec_id", vector_col: str = "embedding",
 ) -> DataFrame:
     """One row per row of ``rows``: (``id_col``, n_links, component_id).
@@ -182,7 +190,7 @@ def near_duplicates(
     ``component_id`` is the smallest id reachable by such links. Vectors that are NULL,
     empty or zero, or that hold NULL or non-finite numbers link with nothing. Vectors of
     different lengths are not compared. Ids are whole numbers; rows that repeat an id or
-    a vector count one by one.
+    a vector count one by one. ``shard_vectors`` sets the size of a shard.
     """
     values = F.col(vector_col).cast("array<double>")
     bad = F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -195,7 +203,7 @@ def near_duplicates(
     dimensions = [tuple(r) for r in classes.groupBy(F.size("v")).count().collect()]
     counts, edges = [], []
     for dimension, n in dimensions:
-        n_shards = -(-n // shard_vectors)
+        n_shards = -(-n // shard_vectors) if shard_vectors else max(LEAST_SHARDS, -(-8 * dimension * n // SHARD_BYTES))
         own = classes.where(F.size("v") == dimension)
 
         def built(batches: Iterator[pa.RecordBatch], dimension: int = dimension) -> Iterator[pa.RecordBatch]:
