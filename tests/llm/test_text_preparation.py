@@ -80,25 +80,19 @@ def test_vector_links_match_all_pairs(spark):
     assert all((got[k].n_links, got[k].component_id) == (0, k) for k in (900, 901, 902, 903))
 
 
-def test_beams_widen_without_links():
+def test_audits_notice_a_poor_graph_without_links():
     draw = np.random.default_rng(4)
-    v = draw.normal(size=(3000, 48)).astype(np.float32)
+    v = draw.normal(size=(3000, 24)).astype(np.float32)
     v /= np.linalg.norm(v, axis=1, keepdims=True)
-    beams, search = [], embedding_dedup.beam_search
-
-    def noted(vectors, links, queries, entries, beam):
-        beams.append(beam)
-        return search(vectors, links, queries, entries, beam)
-
     layers, top = embedding_dedup.build_graph(v), int(np.random.default_rng(embedding_dedup.SEED).random(len(v)).argmin())
-    embedding_dedup.beam_search = noted
-    try:
-        rows, found = embedding_dedup.linked(v, layers, top, v[:500], 0.95)
-    finally:
-        embedding_dedup.beam_search = search
-    # Each vector only finds itself; far-off neighbours in many dimensions need a wider beam than the first.
-    assert sorted(zip(rows.tolist(), found.tolist())) == [(k, k) for k in range(500)]
-    assert max(beams) > embedding_dedup.BEAM
+    # The first queries, which are compared with all vectors, link with nothing; the others do.
+    queries = np.concatenate([draw.normal(size=(200, 24)), v[::3] + draw.normal(size=(1000, 24)) * 0.02]).astype(np.float32)
+    queries /= np.linalg.norm(queries, axis=1, keepdims=True)
+    expected = len(np.nonzero(queries @ v.T >= 0.95)[0])
+    assert expected >= 1000
+    for kept in (24, 3):
+        rows, _ = embedding_dedup.linked(v, [*layers[:-1], layers[-1][:, :kept]], top, queries, 0.95)
+        assert len(rows) >= 0.98 * expected
 
 
 def test_token_files_give_every_id_back(spark, out_dir):

@@ -2,10 +2,11 @@
 
 Equal vectors are compared once. The distinct vectors are dealt into shards by hash, and
 each shard gets a hierarchical navigable small-world graph. Every vector is searched for
-in every shard by beam search. Per search task, some vectors are also compared with the
-whole shard; the beams widen until they find all links and nearly all nearest neighbours
-that these audits know. Shards are as large as a task's memory allows, so that there are
-few of them to search, but never fewer than eight, which share the work. A vector
+in every shard by beam search. Per search task, the beams widen until audits pass: some
+vectors are compared with the whole shard, whose links must all be found, and some vectors
+of the shard are turned until they just link with themselves as they were, which must be
+found too. Shards are as large as a task's memory allows, so that there are few of them to
+search, but never fewer than eight, which share the work. A vector
 whose beam holds nothing but links is compared with the whole shard. Links are verified
 in double precision, and linked vectors form components.
 """
@@ -30,8 +31,8 @@ SHARD_BYTES, LEAST_SHARDS = 1 << 25, 8
 NEIGHBORS = 12
 BEAM = 24
 AUDITS = 128
-#: Neighbours of each audited vector that count, linked or not, and the share of them to be found.
-AUDITED_NEIGHBORS, LEAST_RECALL = 4, 0.95
+#: Share of the turned vectors whose link must be found.
+LEAST_RECALL = 0.98
 SEED = 5
 #: Rounding of single precision, allowed for before a link is verified.
 SLACK = 1e-4
@@ -138,21 +139,32 @@ def _exact(vectors: np.ndarray, queries: np.ndarray, rows: np.ndarray, least: fl
     return np.concatenate([rows[:0], *left]), np.concatenate([rows[:0], *(j for _, j in found)])
 
 
+def _turned(vectors: np.ndarray, nodes: np.ndarray, cosine: float) -> np.ndarray:
+    """The vectors of ``nodes``, each turned in a random direction to ``cosine`` with itself."""
+    own = vectors[nodes]
+    aside = np.random.default_rng(SEED).normal(size=own.shape)
+    aside -= np.einsum("nd,nd->n", aside, own)[:, None] * own
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    return (cosine * own + np.sqrt(max(0.0, 1 - cosine**2)) * aside).astype(vectors.dtype)
+
+
 def linked(vectors: np.ndarray, layers: list[np.ndarray], top: int, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, node) with a cosine of about ``least`` or more."""
+    nodes = np.unique(np.linspace(0, len(vectors) - 1, AUDITS).astype(np.int64))
+    turned = _turned(vectors, nodes, least)
     least -= SLACK
-    audits = np.arange(min(AUDITS, len(queries)))
-    truth = len(_exact(vectors, queries, audits, least)[0])
-    nearest = min(AUDITED_NEIGHBORS, len(vectors))
-    floor = np.partition(queries[audits] @ vectors.T, -nearest, axis=1)[:, -nearest, None] - SLACK
-    entries, beam = enter(vectors, layers[:-1], queries, top), BEAM
+    n = min(AUDITS, len(queries))
+    truth = len(_exact(vectors, queries, np.arange(n), least)[0])
+    audits, beam = np.concatenate([queries[:n], turned]), BEAM
+    entries = enter(vectors, layers[:-1], audits, top)
     while beam < len(vectors):
-        ids, near = beam_search(vectors, layers[-1], queries, entries, beam)
+        ids, near = beam_search(vectors, layers[-1], audits, entries, beam)
         full = near.min(axis=1) >= least
-        hit = (near >= least) & ~full[:, None]
-        recall = np.minimum((near[audits] >= floor).sum(axis=1), nearest).sum() / (nearest * len(audits))
-        if recall >= LEAST_RECALL and hit[audits].sum() + len(_exact(vectors, queries, audits[full[audits]], least)[0]) >= truth:
-            rows, columns = np.nonzero(hit)
+        links = (near[:n][~full[:n]] >= least).sum() + len(_exact(vectors, queries, np.flatnonzero(full[:n]), least)[0])
+        if links >= truth and ((ids[n:] == nodes[:, None]).any(axis=1) | full[n:]).mean() >= LEAST_RECALL:
+            ids, near = beam_search(vectors, layers[-1], queries, enter(vectors, layers[:-1], queries, top), beam)
+            full = near.min(axis=1) >= least
+            rows, columns = np.nonzero((near >= least) & ~full[:, None])
             more = _exact(vectors, queries, np.flatnonzero(full), least)
             return np.concatenate([rows, more[0]]), np.concatenate([ids[rows, columns], more[1]])
         beam *= 2
