@@ -142,3 +142,35 @@ def test_estimated_word_counts_are_close(spark, data_dir):
     assert sorted(r["rank"] for r in got) == list(range(1, 101))
     assert all(abs(r["count"] - exact[r.word]) <= total / 1000 for r in got)
     assert {w for w, n in exact.items() if n > least + total / 500} <= {r.word for r in got}
+
+
+def test_inspected_words_have_their_vectors_and_neighbors(spark, tables, out_dir):
+    answers, refused = LR.answer(tables)
+    near = answers.sort_values("rank").groupby(["request_id", "item"]).word.apply(list).to_dict()
+    requests = pd.read_parquet(os.path.join(tables, "lookup_requests.parquet")).drop_duplicates("request_id")
+    requests = requests[(requests.kind == "inspect") & ~requests.request_id.isin(refused.request_id)]
+    expected = {(r.request_id, k): (w, near.get((r.request_id, k), [])) for r in requests.itertuples() for k, w in enumerate(r.words)}
+    got = LJ.inspect_words(spark, tables, out_dir).collect()
+    assert len(got) == len(expected)
+    assert {(r.request_id, r.item): (r.word, r.neighbors) for r in got} == expected
+
+
+def test_examples_turn_back_into_words(spark, tables):
+    rows = pd.read_parquet(os.path.join(tables, "vector_rows.parquet"))
+    words = {(r.run_id, r.epoch, r.word_id): r.word for r in rows.itertuples()}
+    examples = pd.read_parquet(os.path.join(tables, "sgns_examples.parquet")).drop_duplicates("example_id")
+    got = {r.example_id: r for r in MJ.decode_ids(spark, tables).collect()}
+    assert len(got) == len(examples)
+    for r in examples.itertuples():
+        center, context, *noise = (words.get((r.run_id, r.base_epoch, k)) for k in [r.center_id, r.context_id, *r.negative_ids])
+        assert (got[r.example_id].center_word, got[r.example_id].context_word, got[r.example_id].negative_words) == (center, context, noise)
+
+
+def test_planned_epochs_follow_each_other(spark, tables):
+    n = len(TR.pairs(tables))
+    whole = CJ.plan_epochs(spark, tables, dynamic_window=False, subsample_t=1.0, epochs=2).collect()
+    assert sorted(map(tuple, whole)) == [(1, n, 0, n), (2, n, n, 2 * n)]
+    drawn = sorted(map(tuple, CJ.plan_epochs(spark, tables, subsample_t=1e-3).collect()))
+    assert [r[0] for r in drawn] == [1, 2, 3, 4, 5] and len({r[1] for r in drawn}) > 1
+    assert all(0 < pairs < n and after == start + pairs for _, pairs, start, after in drawn)
+    assert [r[2] for r in drawn] == [0, *(r[3] for r in drawn[:-1])]
