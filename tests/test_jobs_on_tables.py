@@ -155,6 +155,22 @@ def test_inspected_words_have_their_vectors_and_neighbors(spark, tables, out_dir
     assert {(r.request_id, r.item): (r.word, r.neighbors) for r in got} == expected
 
 
+def test_inspecting_without_neighbors_keeps_the_words(spark, data_dir, out_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    run = read_table(spark, tables, "train_runs").limit(1)
+    run.withColumn("run_id", F.lit(1).cast("long")).write.parquet(f"{out_dir}/train_runs.parquet")
+    vectors = [(1, 1, k, w, [1.0, float(k)], [0.0, 1.0]) for k, w in enumerate("ab")]
+    spark.createDataFrame(vectors, "run_id long, epoch int, word_id int, word string, w_in array<float>, w_out array<float>").write.parquet(
+        f"{out_dir}/vector_rows.parquet"
+    )
+    schema = read_table(spark, tables, "lookup_requests").schema
+    requests = [{"request_id": k, "run_id": 1, "kind": "inspect", "words": ["b", "a"], "top_k": k} for k in (0, 1)]
+    spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in requests], schema).write.parquet(f"{out_dir}/lookup_requests.parquet")
+    got = sorted((r.request_id, r.item, r.word, r.vector, r.neighbors) for r in LJ.inspect_words(spark, out_dir).collect())
+    b, a = ("b", [1.0, 1.0]), ("a", [1.0, 0.0])
+    assert got == [(0, 0, *b, []), (0, 1, *a, []), (1, 0, *b, ["a"]), (1, 1, *a, ["b"])]
+
+
 def test_examples_turn_back_into_words(spark, tables):
     rows = pd.read_parquet(os.path.join(tables, "vector_rows.parquet"))
     words = {(r.run_id, r.epoch, r.word_id): r.word for r in rows.itertuples()}
