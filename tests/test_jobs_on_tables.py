@@ -13,6 +13,7 @@ import pytest
 
 import plain_lookups as LR
 import plain_text_jobs as TR
+from line_rows import lines_frame
 from pyspark.sql import functions as F
 from wordloom.functions.text import tokens
 from wordloom.operators import corpus as C
@@ -190,3 +191,10 @@ def test_planned_epochs_follow_each_other(spark, tables):
     assert [r[0] for r in drawn] == [1, 2, 3, 4, 5] and len({r[1] for r in drawn}) > 1
     assert all(0 < pairs < n and after == start + pairs for _, pairs, start, after in drawn)
     assert [r[2] for r in drawn] == [0, *(r[3] for r in drawn[:-1])]
+
+
+def test_document_stats_count_lines_tokens_and_pairs(spark, out_dir):
+    rows = [(1, "a/x", 0, "one two one"), (2, "a/x", 1, None), (3, "a/x", 2, " "), (4, "a/y", 0, None), (5, "a/z", 0, "two rare")]
+    lines_frame(spark, rows + rows[:1]).write.parquet(os.path.join(out_dir, "text_lines.parquet"))
+    got = CJ.document_stats(spark, out_dir, min_count=2, window_size=1).collect()
+    assert sorted(map(tuple, got)) == [("a/x", 2, 3, 2, 3, 0, 4), ("a/y", 0, 0, 0, 0, 0, 0), ("a/z", 1, 2, 2, 1, 1, 0)]
