@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
+from wordloom.functions.random import permuted
 from wordloom.operators import corpus as C
 from wordloom.operators import pairs as P
 from wordloom.operators import sampling as S
@@ -92,6 +94,37 @@ def test_shuffled_batches_are_a_repeatable_permutation(spark):
     assert sorted(a.collect()) != sorted(other.collect())
 
 
+def test_all_pairs_of_a_window_are_shuffled_in_place(spark):
+    rows = [(doc, p, p) for doc, n in {"b": 700, "a": 1, "c": 3, "d": 1200}.items() for p in range(n)]
+    seq = spark.createDataFrame(rows, "doc_key string, pos long, word_id int")
+    pairs = P.window_pairs(seq, 2)
+    first, again, other = (
+        {tuple(r)[:3]: r.batch_id for r in S.shuffle_window_batches(p, C.doc_sizes(seq), 2, 10, seed=3, epoch=e).collect()}
+        for p, e in ((pairs, 1), (pairs.repartition(5), 1), (pairs, 2))
+    )
+    assert first == again and first.keys() == other.keys() and first != other
+    for batches in (first, other):
+        sizes = Counter(batches.values())
+        assert len(batches) == pairs.count() and sorted(sizes) == list(range(len(sizes)))
+        assert all(n == 10 for b, n in sizes.items() if b < len(sizes) - 1)
+    # Neighbours in the unshuffled order are as far apart as any two pairs: a third of all batches.
+    gaps = [abs(first["d", p, 1] - first["d", p + 1, 1]) for p in range(1198)]
+    assert abs(sum(gaps) / len(gaps) / len(set(first.values())) - 1 / 3) < 0.04
+
+
+def test_numbers_are_permuted_whatever_their_count(spark):
+    for n in (1, 2, 3, 5, 99, 10007):
+        got = permuted(spark.range(n), "id", n, 7, "test").collect()
+        assert sorted(r.id for r in got) == list(range(n))
+
+
+def test_scattered_tokens_are_packed_in_order(spark):
+    rows = [(e, k % 7, f"d{k % 7 % 2}", k, k * 3) for k in range(60) for e in (1, 2)]
+    tokens = spark.createDataFrame(rows, "epoch int, line_id long, doc_key string, i int, word_id int").repartition(3)
+    got = {(r.epoch, r.line_id, r.doc_key): (r.i, r.word_id) for r in C.packed(tokens, ["epoch", "line_id", "doc_key"], ["i", "word_id"]).collect()}
+    assert got == {(e, x, f"d{x % 2}"): (list(range(x, 60, 7)), list(range(3 * x, 180, 21))) for e in (1, 2) for x in range(7)}
+
+
 def test_batches_by_document_sizes_equal_sorted_ones(spark):
     sizes = {"b": 7, "a": 1, "c": 3, "d": 12}
     rows = [(doc, p, (p * 5 + len(doc)) % 11) for doc, n in sizes.items() for p in range(n)]
