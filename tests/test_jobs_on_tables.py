@@ -20,6 +20,7 @@ from wordloom.operators import corpus as C
 from wordloom.plans import corpus_jobs as CJ
 from wordloom.plans import lookup_jobs as LJ
 from wordloom.plans import model_jobs as MJ
+from wordloom.plans import training_jobs as TJ
 from wordloom.sources.tables import read_table
 
 SCALES = ["odd", "sf0.001"]
@@ -193,6 +194,20 @@ def test_planned_epochs_follow_each_other(spark, tables):
     assert [r[2] for r in drawn] == [0, *(r[3] for r in drawn[:-1])]
 
 
+def test_planned_pairs_are_those_of_the_epochs(spark, capsys):
+    texts = ["a b a c a d b", "b", None, "a a b c", "d a c b a b c d a"]
+    lines = lines_frame(spark, [(k, f"x/{k % 3}", k // 3, t) for k, t in enumerate(texts * 3)])
+    vocab, enc = TJ.encoded_lines(lines, 1)
+    for window, dynamic in ((4, True), (2, False)):
+        cfg = {"window_size": window, "dynamic_window": dynamic, "subsample_t": 0.1, "seed": 5}
+        drawn = [TJ.epoch_pairs(enc, vocab, cfg, e).count() for e in (1, 2)]
+        assert TJ.pair_plan(enc, vocab, cfg, 2) == drawn and drawn[0] != drawn[1]
+    # Only counts of lines are moved, not their tokens.
+    CJ.epoch_pair_counts(enc, vocab, 4, True, 0.1, 2, 5).explain()
+    plan = capsys.readouterr().out
+    assert "line_id" in plan and "word_id" not in plan
+
+
 def test_document_stats_count_lines_tokens_and_pairs(spark, out_dir):
     rows = [(1, "a/x", 0, "one two one"), (2, "a/x", 1, None), (3, "a/x", 2, " "), (4, "a/y", 0, None), (5, "a/z", 0, "two rare")]
     lines_frame(spark, rows + rows[:1]).write.parquet(os.path.join(out_dir, "text_lines.parquet"))

@@ -46,17 +46,20 @@ def keep_probabilities(vocab: DataFrame, t: float) -> DataFrame:
     )
 
 
+def surviving(encoded: DataFrame, vocab: DataFrame, t: float, seed: int, epoch: int | F.Column = 1) -> DataFrame:
+    """The tokens of ``encoded`` that subsampling keeps, as they are. The draw is keyed by (seed, epoch, doc_key, src_pos)."""
+    kp = keep_probabilities(vocab, t).select("word_id", "keep_prob")
+    ep = epoch if isinstance(epoch, F.Column) else F.lit(epoch)
+    joined = look_up(encoded, kp, "word_id")
+    return joined.where(uniform(seed, "subsample", ep, "doc_key", "src_pos") < F.col("keep_prob")).drop("keep_prob")
+
+
 def subsample(encoded: DataFrame, vocab: DataFrame, t: float, seed: int, epoch: int | F.Column = 1) -> DataFrame:
     """Keep each token with its word's keep probability; renumber ``pos`` gap-free per document.
 
-    ``encoded`` carries line_id, doc_key, line_no, i, pos, src_pos, word_id. The draw is
-    keyed by (seed, epoch, doc_key, src_pos).
+    ``encoded`` carries line_id, doc_key, line_no, i, pos, src_pos, word_id.
     """
-    kp = keep_probabilities(vocab, t).select("word_id", "keep_prob")
-    ep = epoch if isinstance(epoch, F.Column) else F.lit(epoch)
-    joined = look_up(encoded, kp, "word_id")
-    kept = joined.where(uniform(seed, "subsample", ep, "doc_key", "src_pos") < F.col("keep_prob")).drop("keep_prob")
-    return renumber(kept, ("epoch",) if "epoch" in encoded.columns else ())
+    return renumber(surviving(encoded, vocab, t, seed, epoch), ("epoch",) if "epoch" in encoded.columns else ())
 
 
 def window_radius(seed: int, window: int, epoch: int | F.Column = 1, keys: tuple[str, ...] = ("doc_key", "pos")) -> F.Column:
