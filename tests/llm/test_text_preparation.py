@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -95,6 +96,20 @@ def test_audits_notice_a_poor_graph_without_links():
         assert len(rows) >= 0.98 * expected
 
 
+def test_memory_of_a_search_does_not_follow_the_number_of_vectors():
+    draw = np.random.default_rng(5)
+    v = draw.normal(size=(400, 16)).astype(np.float32)
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    layers, top = embedding_dedup.build_graph(v), int(np.random.default_rng(embedding_dedup.SEED).random(len(v)).argmin())
+    peaks = []
+    for times in (5, 50):
+        tracemalloc.start()
+        assert (embedding_dedup.enter(v, layers, np.tile(v, (times, 1)), top).reshape(times, -1)[-1] == embedding_dedup.enter(v, layers, v, top)).all()
+        peaks.append(tracemalloc.get_traced_memory()[1] - 4 * v.size * times)
+        tracemalloc.stop()
+    assert peaks[1] < 2 * peaks[0]
+
+
 def test_token_files_give_every_id_back(spark, out_dir):
     ids = np.random.default_rng(1).choice([2, 255, 256, 50_000, 70_000, 2**32 - 1], 3000).astype(np.uint32)
     levels, bitmaps, ranks = token_files.pack(ids)
