@@ -141,3 +141,9 @@ def test_rare_words_are_found_like_frequent_ones(spark):
     tokens = spark.createDataFrame([(k, f"w{k * k % 8}") for k in range(40)] + [(99, None)], "i long, word string")
     got = [sorted(map(tuple, C.look_up(tokens, vocab, "word", most).select("i", "word", "word_id", "count").collect())) for most in (2, 100)]
     assert got[0] == got[1] == sorted((k, f"w{k * k % 8}", k * k % 8, 9 - k * k % 8) for k in range(40) if k * k % 8 < 6)
+
+
+def test_single_tokens_are_not_sorted_for_their_contexts(spark, capsys):
+    P.window_pairs(_seq(spark, list(range(30))), 2).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Window" not in plan
