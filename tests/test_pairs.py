@@ -11,6 +11,7 @@ from wordloom.functions.random import permuted
 from wordloom.operators import corpus as C
 from wordloom.operators import pairs as P
 from wordloom.operators import sampling as S
+from wordloom.plans.corpus_jobs import count_cooccurrences
 
 
 def _seq(spark, ids, radii=None, doc="d"):
@@ -147,3 +148,14 @@ def test_single_tokens_are_not_sorted_for_their_contexts(spark, capsys):
     P.window_pairs(_seq(spark, list(range(30))), 2).explain()
     plan = capsys.readouterr().out
     assert "MapInArrow" in plan and "Window" not in plan
+
+
+def test_cooccurrences_count_both_orders_from_the_contexts_ahead(spark):
+    rng = random.Random(8)
+    docs = {doc: [rng.randrange(9) for _ in range(n)] for doc, n in {"a": 40, "b": 1, "c": 3}.items()}
+    rows = [(doc, p, w) for doc, ids in docs.items() for p, w in enumerate(ids)]
+    seq = spark.createDataFrame(rows, "doc_key string, pos long, word_id int")
+    ahead = [(ids[p], ids[p + o]) for ids in docs.values() for p in range(len(ids)) for o in range(1, 4) if p + o < len(ids)]
+    assert _pairs(P.window_pairs(seq, 3, ahead_only=True)) == sorted(ahead)
+    both = Counter(ahead + [(b, a) for a, b in ahead])
+    assert {(r.center_id, r.context_id): r.pairs for r in count_cooccurrences(seq, 3).collect()} == both
