@@ -114,6 +114,16 @@ def test_sgd_pass_lowers_loss():
     assert later / n2 < first / n1
 
 
+def test_updates_of_repeated_rows_add_up():
+    draw = np.random.default_rng(2)
+    got, rows, updates = draw.random((6, 5), dtype=np.float32), draw.integers(0, 4, 60), draw.normal(size=(60, 5))
+    want = got.copy()
+    for row, update in zip(rows, updates.astype(np.float32)):
+        want[row] += update
+    TR.add_rows(got, rows, updates)
+    assert np.array_equal(got, want)
+
+
 def test_vector_sums_match_plain_sums(spark, monkeypatch):
     monkeypatch.setattr(O, "HELD_SUMS", 3)
     draw = np.random.default_rng(6)
