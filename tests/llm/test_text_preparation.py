@@ -229,3 +229,18 @@ def test_full_texts_and_headers_name_their_license(spark):
     got = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
     wrong = {p: x for p, x in got.items() if x != (None if p.startswith("other/") else p.replace("headers/", "").split("/")[0].split("_")[0])}
     assert not wrong
+
+
+def test_new_words_are_encoded_together():
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer, given = encoder.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **settings):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **settings)
+
+    encoder.tokenizer = Counted()
+    texts = [" ".join(f"word{k}x{j}" for j in range(100)) for k in range(50)]
+    assert [x.tolist() for x in encoder(pa.array(texts))] == [tokenizer.encode(t).ids for t in texts]
+    assert len(given) < 100

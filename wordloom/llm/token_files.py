@@ -19,7 +19,6 @@ import sys
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +102,9 @@ class Encoder:
             and plan["normalizer"] is None
             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in plan["added_tokens"])
         )
+        # Whether an id opens with a space ("\u0120" in byte-level vocabularies), which tells the words of a text apart.
+        self.opens = np.zeros(max(self.tokenizer.get_vocab().values(), default=0) + 1, bool)
+        self.opens[[i for t, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if t.startswith("\u0120")]] = True
         self.known: dict[str, bytes] = {}
         self.held = 0
 
@@ -118,22 +120,31 @@ class Encoder:
             words = [WORD_START.split(t) if u else t.split(" ") for t, u in zip(group.to_pylist(), uneven)]
             # No space comes before a text's first word, so that one is not looked up.
             firsts = self.tokenizer.encode_batch_fast([w.pop(0) for w in words], add_special_tokens=False)
+            self._learn(set().union(*words))
             for first, rest in zip(firsts, words):
-                try:
-                    ids = b"".join(map(self.known.__getitem__, rest))
-                except KeyError:
-                    self._learn(rest)
-                    ids = b"".join(map(self.known.__getitem__, rest))
-                yield np.frombuffer(array("I", first.ids).tobytes() + ids, np.uint32)
-
-    def _learn(self, words: list[str]) -> None:
+                yield np.frombuffer(array("I", first.ids).tobytes() + b"".join(map(self.known.__getitem__, rest)), np.uint32)
+
+    def _learn(self, words: set[str]) -> None:
         """Hold the ids of all ``words``, each with a space before it."""
         if self.held > HELD_CHARACTERS:
             self.known, self.held = {}, 0
-        new = list(set(filterfalse(self.known.__contains__, words)))
-        for word, one in zip(new, self.tokenizer.encode_batch_fast([" " + x for x in new], add_special_tokens=False)):
-            self.known[word] = array("I", one.ids).tobytes()
+        new = words.difference(self.known)
         self.held += sum(map(len, new))
+        # Words with spaces inside are encoded one by one, all others as one text that is cut where ids open with a space.
+        single = [w for w in new if " " in w]
+        joined = list(new.difference(single))
+        for k in range(0, len(joined), 4096):
+            part = joined[k : k + 4096]
+            [text] = self.tokenizer.encode_batch_fast([" ".join(["", *part])], add_special_tokens=False)
+            ids = np.array(text.ids, np.uint32)
+            starts = np.flatnonzero(self.opens[ids])
+            if len(starts) != len(part):  # white space before an added token can hide a word's start
+                single += part
+                continue
+            data, cuts = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+            self.known.update(zip(part, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
+        for word, one in zip(single, self.tokenizer.encode_batch_fast([" " + x for x in single], add_special_tokens=False)):
+            self.known[word] = array("I", one.ids).tobytes()
 
 
 def worker_encoder(tokenizer_file: str) -> Encoder:
